@@ -30,12 +30,18 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 
 
 def stored_key_hits(load_keys: DataFrame, stored: DataFrame | None,
-                    broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """The distinct keys of ``load_keys`` that ``stored`` already holds (exact text match)."""
+                    broadcast_limit: int = BROADCAST_KEY_LIMIT, keys_fit: bool | None = None) -> DataFrame:
+    """The distinct keys of ``load_keys`` that ``stored`` already holds (exact text match).
+
+    ``keys_fit`` says whether ``load_keys`` has at most ``broadcast_limit`` rows;
+    it is measured when not given.
+    """
     if stored is None:
         return load_keys.limit(0)
     stored_keys = stored.select(KEY).where(F.col(KEY).isNotNull())
-    if fits(load_keys, broadcast_limit):
+    if keys_fit is None:
+        keys_fit = fits(load_keys, broadcast_limit)
+    if keys_fit:
         # Size checked above: the probe side is the big raw table, read once, no shuffle.
         return stored_keys.join(F.broadcast(load_keys), KEY, "left_semi").distinct()
     return load_keys.join(stored_keys.distinct(), KEY, "left_semi")
@@ -53,9 +59,11 @@ def classify_load(accepted: DataFrame, order: list[str], stored: DataFrame | Non
     position = F.struct(*order)
     keyed = accepted.where(F.col(KEY).isNotNull())
     firsts = keyed.groupBy(KEY).agg(F.min(position).alias("_first"))
-    hits = stored_key_hits(firsts.select(KEY), stored, broadcast_limit).withColumn("_in_stored", F.lit(True))
+    keys_fit = fits(firsts, broadcast_limit)
+    hits = stored_key_hits(firsts.select(KEY), stored, broadcast_limit, keys_fit).withColumn("_in_stored", F.lit(True))
     key_info = firsts.join(hits, KEY, "left")
-    if fits(firsts, broadcast_limit):
+    if keys_fit:
+        # One row per distinct key of the load, counted above.
         key_info = F.broadcast(key_info)
     joined = keyed.join(key_info, KEY, "inner")
     is_first = position == F.col("_first")

@@ -82,9 +82,16 @@ def status_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def _load(classified: DataFrame, keys: tuple[str, ...], raw: RawTable, quarantine: Quarantine | None,
+def _load(typed: DataFrame, order: list[str], stored: DataFrame, raw: RawTable, quarantine: Quarantine | None,
           load_id: str, ingested_at: dt.datetime | None, reject_cols: list[str]) -> LoadResult:
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    """Classify, quarantine, append and count one load.
+
+    The typed input and its classification are each computed once and kept
+    (memory, spilling to disk) for the few actions of the load; if an executor
+    is lost, Spark recomputes the lost blocks from the immutable input.
+    """
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _classify(typed, order, stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine is not None:
             quarantine.write(classified.where(F.col("status") == REJECTED).select(*reject_cols), load_id)
@@ -94,6 +101,7 @@ def _load(classified: DataFrame, keys: tuple[str, ...], raw: RawTable, quarantin
         counts = row.asDict() if row is not None else {}
     finally:
         classified.unpersist()
+        typed.unpersist()
     return LoadResult(appended, counts)
 
 
@@ -101,9 +109,8 @@ def load_messages(messages: DataFrame, raw: RawTable, quarantine: Quarantine | N
                   profile: str | Profile = "A", via_double: bool = False,
                   ingested_at: dt.datetime | None = None) -> LoadResult:
     """Load topic messages into ``raw``; refused messages go to ``quarantine`` with reasons."""
-    stored = raw.read(exclude_load=load_id)
-    classified = classify_messages(messages, stored, profile, via_double)
-    return _load(classified, MESSAGE_KEYS, raw, quarantine, load_id, ingested_at,
+    typed = type_messages(messages, profile, via_double, keep=MESSAGE_KEYS)
+    return _load(typed, LOG_ORDER, raw.read(exclude_load=load_id), raw, quarantine, load_id, ingested_at,
                  ["partition_id", "msg_offset", "value", "reasons"])
 
 
@@ -111,9 +118,8 @@ def load_records(records: DataFrame, raw: RawTable, quarantine: Quarantine | Non
                  profile: str | Profile = "A", via_double: bool = False,
                  ingested_at: dt.datetime | None = None) -> LoadResult:
     """Load CSV records (from ``scan_records``) into ``raw``; refused ones go to ``quarantine``."""
-    stored = raw.read(exclude_load=load_id)
-    classified = classify_records(records, stored, profile, via_double)
-    result = _load(classified, CSV_KEYS, raw, quarantine, load_id, ingested_at,
+    typed = type_records(records, profile, via_double)
+    result = _load(typed, CSV_ORDER, raw.read(exclude_load=load_id), raw, quarantine, load_id, ingested_at,
                    ["file_name", "record_no", "reasons"])
     result.counts["records"] = result.counts.pop("consumed", 0)
     return result
@@ -137,7 +143,5 @@ def load_mixed(records: DataFrame, messages: DataFrame, raw: RawTable, quarantin
         F.col("broker_ts").alias("_ts"), F.col("partition_id").alias("_part"),
         *FIELDS, "reasons")
     order = ["_source", "_file", "_ts", "_part", "_pos"]
-    stored = raw.read(exclude_load=load_id)
-    classified = _classify(recs.unionByName(msgs), order, stored)
-    return _load(classified, (), raw, quarantine, load_id, ingested_at,
-                 ["_source", "_file", "_part", "_pos", "reasons"])
+    return _load(recs.unionByName(msgs), order, raw.read(exclude_load=load_id), raw, quarantine, load_id,
+                 ingested_at, ["_source", "_file", "_part", "_pos", "reasons"])

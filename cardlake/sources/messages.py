@@ -48,8 +48,11 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Publish ``value`` rows, unkeyed, as a message folder (one Parquet part per task)."""
-    messages.select("value").write.mode("append").parquet(path)
+    """Publish messages, unkeyed, to a message folder (one Parquet part per task).
+
+    ``value`` is the payload; any other columns travel along as message headers.
+    """
+    messages.write.mode("append").parquet(path)
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -67,6 +67,13 @@ class RawTable:
             out = out.unionByName(p)
         return out
 
+    def read_appended(self) -> DataFrame:
+        """Only the rows loads appended at this location, base tables left out."""
+        appended = self._appended()
+        if appended is None:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return appended.select(*RAW_COLUMNS)
+
     def load_path(self, load_id: str) -> str:
         return f"{self.location}/{LOAD_COLUMN}={load_id}"
 
