@@ -117,6 +117,10 @@ def _judge(name: str, text: Column, v: Column, profile: Profile) -> tuple[Column
             ok = F.coalesce(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), F.lit(False))
         else:
             ok = F.coalesce(F.abs(v) < F.lit(profile.coordinate_limit), F.lit(False))
+            # A compact decimal converts to the double nearest to its exact value.
+            places = profile.coordinate_places
+            digits = len(str(profile.coordinate_limit)) - 1 + places
+            return F.when(ok, v).cast(f"decimal({digits},{places})").cast("double"), text.isNotNull() & ~ok
         return F.when(ok, v).cast("double"), text.isNotNull() & ~ok
     if name in ("gender", "state"):
         if profile.char_widths is None:
