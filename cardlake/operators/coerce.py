@@ -149,4 +149,9 @@ def coerce(df: DataFrame, profile: str | Profile = "A", via_double: bool = False
     values = [F.when(~F.col(f"_r_{n}"), F.col(f"_f_{n}")).alias(n) for n in FIELDS]
     flags = [F.when(F.col(f"_r_{n}"), F.lit(n)) for n in FIELDS]
     rejected = F.array_sort(F.array_compact(F.array(*flags)))
-    return judged.select(*keep, *values, rejected.alias("rejected_fields"))
+    row = F.struct(*[F.col(k) for k in keep], *values, rejected.alias("rejected_fields"))
+    # The typed row leaves through a one-row generator. A later filter on it
+    # (accepted or refused) then runs on the typed values; without this barrier
+    # the optimizer pushes the filter down to the scan and inlines the parse of
+    # every field into it, re-reading each JSON payload once per field.
+    return judged.select(F.inline(F.array(row)))

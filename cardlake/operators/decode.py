@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from cardlake.schemas import FIELDS, TEXT_FIELDS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row parsing.
+
+    Large inputs already arrive in many splits and pass through untouched; a
+    few big files or a topic with few partitions would otherwise parse on a
+    handful of cores while the rest idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def is_json_object(value: Column) -> Column:
     """True when the text is one JSON object and nothing else.
 
@@ -32,7 +45,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition_id"
     parsed = is_json_object(F.col("value"))
     fields = decode_payload(F.col("value"))
     return (
-        messages
+        spread(messages)
         .select(*keep, parsed.alias("parsed"), fields.alias("_f"))
         .select(*keep, "parsed", *[F.when(F.col("parsed"), F.col("_f")[name]).alias(name) for name in FIELDS])
     )

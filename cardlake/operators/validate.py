@@ -11,6 +11,7 @@ from cardlake.operators.decode import decode_messages
 PAYLOAD_REASON = "payload"
 
 
+
 def type_messages(messages: DataFrame, profile: str | Profile = "A", via_double: bool = False,
                   keep: tuple[str, ...] = ("partition_id", "msg_offset")) -> DataFrame:
     """Every message with its typed fields and ``reasons``.

@@ -21,6 +21,7 @@ from cardlake.operators.dedup import ALREADY_STORED, REPEATED_IN_LOAD, STORED, c
 from cardlake.operators.validate import accepted, rejected, type_messages
 from cardlake.schemas import FIELDS
 from cardlake.sources.messages import LOG_ORDER
+from cardlake.session import checkpointed
 from cardlake.sources.raw_table import Quarantine, RawTable
 
 CSV_ORDER = ["file_name", "record_no"]
@@ -52,13 +53,19 @@ def classify_messages(messages: DataFrame, stored: DataFrame | None, profile: st
     earliest accepted message with the same key.
     """
     typed = type_messages(messages, profile, via_double, keep=MESSAGE_KEYS)
-    return _classify(typed, LOG_ORDER, stored)
+    return _classify(_computed_once(typed), LOG_ORDER, stored)
 
 
 def classify_records(records: DataFrame, stored: DataFrame | None, profile: str | Profile = "A",
                      via_double: bool = False) -> DataFrame:
     """Every CSV record with typed fields, ``reasons`` and ``status`` (as ``classify_messages``)."""
-    return _classify(type_records(records, profile, via_double), CSV_ORDER, stored)
+    return _classify(_computed_once(type_records(records, profile, via_double)), CSV_ORDER, stored)
+
+
+def _computed_once(typed: DataFrame) -> DataFrame:
+    """Checkpoint typed input in the shared folder: the key size check, the key
+    aggregation and the final join then read it instead of re-typing every row."""
+    return checkpointed(typed)
 
 
 def _classify(typed: DataFrame, order: list[str], stored: DataFrame | None) -> DataFrame:
