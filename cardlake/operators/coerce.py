@@ -96,7 +96,7 @@ def _parse(name: str, text: Column, profile: Profile, via_double: bool) -> Colum
     raise KeyError(name)
 
 
-def _judge(name: str, text: Column, v: Column, profile: Profile) -> tuple[Column, Column]:
+def _apply_limits(name: str, text: Column, v: Column, profile: Profile) -> tuple[Column, Column]:
     """(typed value, refused flag) from the text and its candidate ``v``; the flag is never NULL."""
     if name in TEXT_COLUMNS:
         return v, F.lit(False)
@@ -135,17 +135,17 @@ def coerce(df: DataFrame, profile: str | Profile = "A", via_double: bool = False
            keep: tuple[str, ...] = ("partition_id", "msg_offset")) -> DataFrame:
     """``keep`` columns, the 22 typed fields and ``rejected_fields`` (sorted names).
 
-    Three narrow projections (parse, judge, assemble) rather than one: each
+    Three narrow projections (parse, apply limits, assemble) rather than one: each
     parsed value is computed once and then referenced, which keeps every
     generated method small enough for whole-stage code generation.
     """
     prof = get_profile(profile)
     parsed = df.select(*keep, *FIELDS, *[_parse(n, F.col(n), prof, via_double).alias(f"_v_{n}") for n in FIELDS])
-    judged_cols = []
+    limited_cols = []
     for n in FIELDS:
-        value, refused = _judge(n, F.col(n), F.col(f"_v_{n}"), prof)
-        judged_cols += [value.alias(f"_f_{n}"), refused.alias(f"_r_{n}")]
-    judged = parsed.select(*keep, *judged_cols)
+        value, refused = _apply_limits(n, F.col(n), F.col(f"_v_{n}"), prof)
+        limited_cols += [value.alias(f"_f_{n}"), refused.alias(f"_r_{n}")]
+    limited = parsed.select(*keep, *limited_cols)
     values = [F.when(~F.col(f"_r_{n}"), F.col(f"_f_{n}")).alias(n) for n in FIELDS]
     flags = [F.when(F.col(f"_r_{n}"), F.lit(n)) for n in FIELDS]
     rejected = F.array_sort(F.array_compact(F.array(*flags)))
@@ -154,4 +154,4 @@ def coerce(df: DataFrame, profile: str | Profile = "A", via_double: bool = False
     # (accepted or refused) then runs on the typed values; without this barrier
     # the optimizer pushes the filter down to the scan and inlines the parse of
     # every field into it, re-reading each JSON payload once per field.
-    return judged.select(F.inline(F.array(row)))
+    return limited.select(F.inline(F.array(row)))
