@@ -44,7 +44,9 @@ def stored_key_hits(load_keys: DataFrame, stored: DataFrame | None,
     if keys_fit:
         # Size checked above: the probe side is the big raw table, read once, no shuffle.
         return stored_keys.join(F.broadcast(load_keys), KEY, "left_semi").distinct()
-    return load_keys.join(stored_keys.distinct(), KEY, "left_semi")
+    # A semi-join keeps each load key once however often it is stored: no need
+    # to de-duplicate the raw table's key column first.
+    return load_keys.join(stored_keys, KEY, "left_semi")
 
 
 def classify_load(accepted: DataFrame, order: list[str], stored: DataFrame | None = None,

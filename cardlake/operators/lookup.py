@@ -62,9 +62,10 @@ def summarize(result: DataFrame) -> DataFrame:
 
     Only for results already cut to a limit or to one run: the rows travel as one array.
     """
-    rows = F.collect_list(F.struct(*[F.col(c) for c in result.columns]))
-    return result.agg(
-        F.first("quarter_label").alias("quarter"),
+    numbered = result.withColumn("_pos", F.monotonically_increasing_id())
+    rows = F.array_sort(F.collect_list(F.struct(F.col("_pos"), *[F.col(c) for c in result.columns])))
+    return numbered.agg(
+        F.min_by("quarter_label", "_pos").alias("quarter"),
         F.count(F.lit(1)).alias("count"),
-        rows.alias("data"),
+        F.transform(rows, lambda r: r.dropFields("_pos")).alias("data"),
     )

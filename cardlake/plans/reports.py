@@ -238,6 +238,16 @@ def features_latest(spark: SparkSession, root: str) -> DataFrame:
     return lookup.latest_features(read_table(spark, root, STATE_STORE))
 
 
+def features_latest_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent feature run ordered by category, then state, NULLs last."""
+    return lookup.sort_features(lookup.latest_features(read_table(spark, root, STATE_STORE)))
+
+
+def features_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-run lookup as one envelope row: its quarter, its row count and its rows."""
+    return lookup.summarize(lookup.sort_features(lookup.latest_features(read_table(spark, root, STATE_STORE))))
+
+
 # Quarters -----------------------------------------------------------------------
 
 def quarter_label(spark: SparkSession, root: str) -> DataFrame:
