@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.times import utc_now
 from cardlake.operators.coerce import Profile, coerce
-from cardlake.operators.dedup import ALREADY_STORED, REPEATED_IN_LOAD, STORED, classify_load
+from cardlake.operators.dedup import (
+    ALREADY_STORED, BROADCAST_KEY_LIMIT, REPEATED_IN_LOAD, STORED, classify_load,
+)
 from cardlake.operators.validate import accepted, rejected, type_messages
 from cardlake.schemas import FIELDS
 from cardlake.sources.messages import LOG_ORDER
@@ -45,7 +47,7 @@ def type_records(records: DataFrame, profile: str | Profile = "A", via_double: b
 
 
 def classify_messages(messages: DataFrame, stored: DataFrame | None, profile: str | Profile = "A",
-                      via_double: bool = False) -> DataFrame:
+                      via_double: bool = False, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Every message with typed fields, ``reasons`` and ``status``.
 
     ``status`` is ``rejected``, ``already_stored``, ``repeated_in_load`` or
@@ -53,7 +55,7 @@ def classify_messages(messages: DataFrame, stored: DataFrame | None, profile: st
     earliest accepted message with the same key.
     """
     typed = type_messages(messages, profile, via_double, keep=MESSAGE_KEYS)
-    return _classify(_computed_once(typed), LOG_ORDER, stored)
+    return _classify(_computed_once(typed), LOG_ORDER, stored, broadcast_limit)
 
 
 def classify_records(records: DataFrame, stored: DataFrame | None, profile: str | Profile = "A",
@@ -68,8 +70,9 @@ def _computed_once(typed: DataFrame) -> DataFrame:
     return checkpointed(typed)
 
 
-def _classify(typed: DataFrame, order: list[str], stored: DataFrame | None) -> DataFrame:
-    ok = classify_load(accepted(typed), order, stored)
+def _classify(typed: DataFrame, order: list[str], stored: DataFrame | None,
+              broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    ok = classify_load(accepted(typed), order, stored, broadcast_limit)
     bad = (rejected(typed)
            .withColumn("_first", F.lit(None).cast(ok.schema["_first"].dataType))
            .withColumn("status", F.lit(REJECTED))
