@@ -60,8 +60,12 @@ def classify_messages(messages: DataFrame, stored: DataFrame | None, profile: st
 
 def classify_records(records: DataFrame, stored: DataFrame | None, profile: str | Profile = "A",
                      via_double: bool = False) -> DataFrame:
-    """Every CSV record with typed fields, ``reasons`` and ``status`` (as ``classify_messages``)."""
-    return _classify(_computed_once(type_records(records, profile, via_double)), CSV_ORDER, stored)
+    """Every CSV record with typed fields, ``reasons`` and ``status`` (as ``classify_messages``).
+
+    Records from ``scan_records`` are already checkpointed and typing them is a
+    projection, so they are typed where they are read rather than stored again.
+    """
+    return _classify(type_records(records, profile, via_double), CSV_ORDER, stored)
 
 
 def _computed_once(typed: DataFrame) -> DataFrame:
