@@ -33,16 +33,57 @@ def integer_text(col: Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t)
 
 
-def _exact_truncation(t: Column) -> tuple[Column, Column]:
-    """Truncate decimal text toward zero without a float; returns (value, overflow).
+def lenient_parts(col: Column | str) -> Column:
+    """First stage of ``lenient_integer``: the trimmed text split into its pieces.
 
-    The text is read as ``decimal(38,18)`` (20 integer digits cover every
-    64-bit value) and the decimal-to-long cast truncates. A number too large for
-    the decimal, or for a long after truncation, is an overflow.
+    Kept as its own projection so the second stage reads plain columns; the
+    pieces are referenced several times there.
     """
-    exact = t.try_cast("decimal(38,18)")
-    value = exact.try_cast("long")
-    return value, value.isNull()
+    col = F.col(col) if isinstance(col, str) else col
+    t = strip_space(col)
+    return F.struct(
+        col.isNull().alias("missing"),
+        t.alias("text"),
+        t.rlike(DECIMAL_PATTERN).alias("is_number"),
+        t.rlike(INFINITY_PATTERN).alias("is_infinity"),
+        F.regexp_extract(t, r"^([+-]?)", 1).alias("sign"),
+        F.regexp_extract(t, r"^[+-]?([0-9]*)", 1).alias("whole"),
+        F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1).alias("frac"),
+        F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).alias("exp_text"),
+    )
+
+
+def lenient_from_parts(parts: Column, via_double: bool = False) -> Column:
+    """Second stage of ``lenient_integer``: struct ``(value, overflow)`` from ``lenient_parts``.
+
+    Exact mode truncates as text: the exponent moves the decimal point, so for
+    ``e >= 0`` the integer digits are followed by the first ``e`` fraction
+    digits (zero-padded) and for ``e < 0`` the last ``-e`` integer digits are
+    dropped; what is left is the truncated integer.
+    """
+    is_number, is_infinity = parts["is_number"], parts["is_infinity"]
+    if via_double:
+        d = parts["text"].try_cast("double")
+        out_of_range = F.isnan(d) | (d >= F.lit(_TWO_63)) | (d < F.lit(-_TWO_63))
+        overflow = is_infinity | (is_number & out_of_range)
+        value = F.when(is_number & ~out_of_range, d.cast("long"))
+    else:
+        whole, frac = parts["whole"], parts["frac"]
+        # Exponents are clamped to +-10^9; any value that far out is zero or an overflow.
+        exp = F.greatest(F.least(F.coalesce(parts["exp_text"].try_cast("double"), F.lit(0.0)),
+                                 F.lit(1e9)), F.lit(-1e9)).cast("int")
+        # Fraction digits moved in front of the point; padding is capped at the
+        # fraction's length plus 20, beyond which the value overflows anyway.
+        moved = F.least(exp, F.length(frac) + 20)
+        digits = F.substring(F.concat(whole, F.rpad(frac, F.greatest(moved, F.lit(0)), "0")),
+                             F.lit(1), F.greatest(F.length(whole) + moved, F.lit(0)))
+        # Leading zeros are harmless to the cast; a number beyond 64 bits casts to NULL.
+        exact = F.concat(F.when(parts["sign"] == "-", F.lit("-")).otherwise(F.lit("")), F.lit("0"), digits
+                         ).try_cast("long")
+        overflow = is_infinity | (is_number & exact.isNull())
+        value = F.when(is_number, exact)
+    overflow = F.when(parts["missing"], F.lit(False)).otherwise(F.coalesce(overflow, F.lit(False)))
+    return F.struct(value.alias("value"), overflow.alias("overflow"))
 
 
 def lenient_integer(col: Column | str, via_double: bool = False) -> Column:
@@ -53,22 +94,11 @@ def lenient_integer(col: Column | str, via_double: bool = False) -> Column:
     overflow. Infinities and values outside the signed 64-bit range give NULL
     with ``overflow`` true. With ``via_double`` the number is first rounded to
     the nearest double, reproducing loaders that convert through a float.
+
+    For wide projections prefer the two stages ``lenient_parts`` and
+    ``lenient_from_parts`` in consecutive selects.
     """
-    col = F.col(col) if isinstance(col, str) else col
-    t = strip_space(col)
-    is_number = t.rlike(DECIMAL_PATTERN)
-    is_infinity = t.rlike(INFINITY_PATTERN)
-    if via_double:
-        d = t.try_cast("double")
-        out_of_range = F.isnan(d) | (d >= F.lit(_TWO_63)) | (d < F.lit(-_TWO_63))
-        overflow = is_infinity | (is_number & out_of_range)
-        value = F.when(is_number & ~out_of_range, d.cast("long"))
-    else:
-        exact, exact_overflow = _exact_truncation(t)
-        overflow = is_infinity | (is_number & exact_overflow)
-        value = F.when(is_number, exact)
-    overflow = F.when(col.isNull(), F.lit(False)).otherwise(F.coalesce(overflow, F.lit(False)))
-    return F.struct(value.alias("value"), overflow.alias("overflow"))
+    return lenient_from_parts(lenient_parts(col), via_double)
 
 
 def half_away_div(num: Column, den: Column) -> Column:

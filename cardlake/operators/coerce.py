@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import (
-    decimal_text, integer_text, lenient_integer,
+    decimal_text, integer_text, lenient_from_parts, lenient_parts,
 )
 from cardlake.schemas import FIELDS
 
@@ -76,7 +76,7 @@ def _parse(name: str, text: Column, profile: Profile, via_double: bool) -> Colum
     if name in TEXT_COLUMNS:
         return text
     if name in ("cc_num", "unix_time"):
-        return lenient_integer(text, via_double=via_double)
+        return lenient_parts(text)
     if name == "trans_date_trans_time":
         return parse_event_time(text)
     if name == "dob":
@@ -96,12 +96,14 @@ def _parse(name: str, text: Column, profile: Profile, via_double: bool) -> Colum
     raise KeyError(name)
 
 
-def _apply_limits(name: str, text: Column, v: Column, profile: Profile) -> tuple[Column, Column]:
+def _apply_limits(name: str, text: Column, v: Column, profile: Profile,
+                  via_double: bool) -> tuple[Column, Column]:
     """(typed value, refused flag) from the text and its candidate ``v``; the flag is never NULL."""
     if name in TEXT_COLUMNS:
         return v, F.lit(False)
     if name in ("cc_num", "unix_time"):
-        return v["value"], v["overflow"]
+        li = lenient_from_parts(v, via_double)
+        return li["value"], li["overflow"]
     if name == "trans_date_trans_time":
         refused = text.isNotNull() & v.isNull()
         if profile.event_time_required:
@@ -143,7 +145,7 @@ def coerce(df: DataFrame, profile: str | Profile = "A", via_double: bool = False
     parsed = df.select(*keep, *FIELDS, *[_parse(n, F.col(n), prof, via_double).alias(f"_v_{n}") for n in FIELDS])
     limited_cols = []
     for n in FIELDS:
-        value, refused = _apply_limits(n, F.col(n), F.col(f"_v_{n}"), prof)
+        value, refused = _apply_limits(n, F.col(n), F.col(f"_v_{n}"), prof, via_double)
         limited_cols += [value.alias(f"_f_{n}"), refused.alias(f"_r_{n}")]
     limited = parsed.select(*keep, *limited_cols)
     values = [F.when(~F.col(f"_r_{n}"), F.col(f"_f_{n}")).alias(n) for n in FIELDS]

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.functions.numbers import lenient_integer
+from cardlake.functions.numbers import lenient_from_parts, lenient_parts
 from cardlake.functions.quarters import in_quarter, quarter_bounds as bounds_of, quarter_label as label_of
 from cardlake.operators import checks, dedup, features, lookup
 from cardlake.operators.coerce import coerce
@@ -112,9 +112,11 @@ def decode_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def _lenient(spark: SparkSession, root: str, via_double: bool) -> DataFrame:
     decoded = decode_messages(_messages(spark, root)).where(F.col("parsed"))
-    cc = lenient_integer("cc_num", via_double)
-    ut = lenient_integer("unix_time", via_double)
-    return decoded.select(
+    parts = decoded.select("partition_id", "msg_offset",
+                           lenient_parts("cc_num").alias("cc"), lenient_parts("unix_time").alias("ut"))
+    cc = lenient_from_parts(F.col("cc"), via_double)
+    ut = lenient_from_parts(F.col("ut"), via_double)
+    return parts.select(
         "partition_id", "msg_offset",
         cc["value"].alias("cc_num"), ut["value"].alias("unix_time"),
         cc["overflow"].alias("cc_num_overflow"), ut["overflow"].alias("unix_time_overflow"),
