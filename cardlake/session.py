@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+class SharedFolderMissing(RuntimeError):
+    """A cluster session names no shared checkpoint folder."""
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh local folder is
-    created and registered as the checkpoint folder.
+    Only a local-mode session that names none gets a fresh local folder,
+    registered as its checkpoint folder; on a cluster a machine-local folder
+    would not be visible to the executors, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise SharedFolderMissing(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="cardlake-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
