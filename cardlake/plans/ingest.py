@@ -62,10 +62,10 @@ def classify_records(records: DataFrame, stored: DataFrame | None, profile: str
                      via_double: bool = False) -> DataFrame:
     """Every CSV record with typed fields, ``reasons`` and ``status`` (as ``classify_messages``).
 
-    Records from ``scan_records`` are already checkpointed and typing them is a
-    projection, so they are typed where they are read rather than stored again.
+    The typed records feed four branches (key aggregation, join, keyless rows,
+    refused rows), so they are computed once.
     """
-    return _classify(type_records(records, profile, via_double), CSV_ORDER, stored)
+    return _classify(_computed_once(type_records(records, profile, via_double)), CSV_ORDER, stored)
 
 
 def _computed_once(typed: DataFrame) -> DataFrame:
