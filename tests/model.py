@@ -163,7 +163,7 @@ def csv_records(lines):
         text = "\n".join(line for _, line in sorted(rows))
         parsed = list(csv.reader(io.StringIO(text, newline="")))
         header = parsed[0] if parsed else []
-        recs = [(i, cells) for i, cells in enumerate(parsed[1:], start=1) if cells != []]
+        recs = [(i, cells) for i, cells in enumerate(parsed[1:], start=2) if cells != []]
         out[fn] = (header, recs)
     return out
 

@@ -202,14 +202,14 @@ def test_csv_shapes(spark):
         "c.csv": "trans_num,amt",
     }
     recs = {(r.file_name, r.record_no): r for r in scan_records(_lines(spark, files)).collect()}
-    assert recs[("a.csv", 1)].merchant == "Shop, Inc"
-    assert recs[("a.csv", 2)].merchant == 'Say "hi"'
-    assert recs[("a.csv", 3)].merchant == "two\nlines"
-    assert recs[("a.csv", 4)].amt == "" and recs[("a.csv", 4)].merchant == ""
-    assert recs[("a.csv", 5)].amt is None and recs[("a.csv", 5)].cells == 2
-    assert recs[("a.csv", 6)].cells == 5 and recs[("a.csv", 6)].merchant == "m"
-    assert recs[("b.csv", 1)].trans_num == "t7" and recs[("b.csv", 1)].amt == "7.00"
-    assert recs[("a.csv", 1)].city is None
+    assert recs[("a.csv", 2)].merchant == "Shop, Inc"
+    assert recs[("a.csv", 3)].merchant == 'Say "hi"'
+    assert recs[("a.csv", 4)].merchant == "two\nlines"
+    assert recs[("a.csv", 5)].amt == "" and recs[("a.csv", 5)].merchant == ""
+    assert recs[("a.csv", 6)].amt is None and recs[("a.csv", 6)].cells == 2
+    assert recs[("a.csv", 7)].cells == 5 and recs[("a.csv", 7)].merchant == "m"
+    assert recs[("b.csv", 2)].trans_num == "t7" and recs[("b.csv", 2)].amt == "7.00"
+    assert recs[("a.csv", 2)].city is None
     assert not any(k[0] == "c.csv" for k in recs)
 
 
