@@ -6,19 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.schemas import FIELDS, TEXT_FIELDS
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row parsing.
-
-    Large inputs already arrive in many splits and pass through untouched; a
-    few big files or a topic with few partitions would otherwise parse on a
-    handful of cores while the rest idle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from cardlake.session import spread
 
 
 def is_json_object(value: Column) -> Column:

@@ -23,7 +23,7 @@ from cardlake.operators.dedup import (
 from cardlake.operators.validate import accepted, rejected, type_messages
 from cardlake.schemas import FIELDS
 from cardlake.sources.messages import LOG_ORDER
-from cardlake.session import checkpointed
+from cardlake.session import checkpointed, spread
 from cardlake.sources.raw_table import Quarantine, RawTable
 
 CSV_ORDER = ["file_name", "record_no"]
@@ -42,7 +42,7 @@ class LoadResult:
 
 def type_records(records: DataFrame, profile: str | Profile = "A", via_double: bool = False) -> DataFrame:
     """CSV records with typed fields and ``reasons`` (refused field names, sorted)."""
-    typed = coerce(records, profile, via_double, keep=CSV_KEYS)
+    typed = coerce(spread(records), profile, via_double, keep=CSV_KEYS)
     return typed.withColumnRenamed("rejected_fields", "reasons")
 
 

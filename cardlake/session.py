@@ -76,3 +76,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row parsing.
+
+    Large inputs already arrive in many splits and pass through untouched. A
+    few big files, a topic with few partitions, or a small shuffle output that
+    adaptive execution coalesced into one partition would otherwise parse on a
+    handful of cores while the rest idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
