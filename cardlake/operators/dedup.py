@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.session import fits
+
 KEY = "trans_num"
 STORED = "stored"
 ALREADY_STORED = "already_stored"
@@ -24,11 +26,6 @@ REPEATED_IN_LOAD = "repeated_in_load"
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def stored_key_hits(load_keys: DataFrame, stored: DataFrame | None,
                     broadcast_limit: int = BROADCAST_KEY_LIMIT, keys_fit: bool | None = None) -> DataFrame:
     """The distinct keys of ``load_keys`` that ``stored`` already holds (exact text match).
