@@ -55,3 +55,13 @@ def test_features_summary(spark, data_root):
     latest = reports.features_latest_sorted(spark, root).collect()
     assert env["count"] == len(latest) and env["quarter"] == latest[0].quarter_label
     assert [tuple(r) for r in env["data"]] == [tuple(r) for r in latest]
+
+
+def test_recent_rows_plan_as_top_k(spark, data_root):
+    plan = _plan(reports.features_recent_topk(spark, f"{data_root}/sf0.01"))
+    assert "TakeOrderedAndProject" in plan and "limit=500" in plan
+
+
+def test_lookup_filters_reach_the_scan(spark, data_root):
+    plan = _plan(reports.features_filter(spark, f"{data_root}/sf0.01"))
+    assert "EqualTo(quarter_label,2025-Q3)" in plan and "EqualTo(state,CA)" in plan
