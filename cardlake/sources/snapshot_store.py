@@ -64,7 +64,14 @@ class SnapshotStore:
         return f"{self.location}/{RUN_COLUMN}={run_token(run_ts)}"
 
     def has_run(self, run_ts: dt.datetime | str, label: str | None = None) -> bool:
-        """True when the store holds rows of this run (for this label, when given)."""
+        """True when the store holds rows of this run (for this label, when given).
+
+        The run's own folder is checked on the file system first; only when it
+        holds nothing are the rows (base tables included) filtered by run instant.
+        """
+        own = self.run_path(run_ts) if label is None else f"{self.run_path(run_ts)}/{self.label_col}={label}"
+        if has_data_files(self.spark, own):
+            return True
         rows = self.read().where(F.col(self.run_col) == ntz_literal(run_ts))
         if label is not None:
             rows = rows.where(F.col(self.label_col) == F.lit(label))
