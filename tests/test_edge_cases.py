@@ -287,3 +287,13 @@ def test_coerce_keeps_null_text(spark):
     row = coerce(df).first()
     assert row["rejected_fields"] == [] and all(row[f] is None for f in FIELDS)
     assert coerce(df, "B").first()["rejected_fields"] == ["trans_date_trans_time"]
+
+
+def test_quarter_bounds_column_fails_on_malformed_labels(spark):
+    from cardlake.functions.quarters import quarter_bounds
+
+    good = spark.createDataFrame([("2024-Q4",)], "q string").select(quarter_bounds("q").alias("b")).first().b
+    assert (good.quarter_start, good.next_quarter_start) == (T(2024, 10, 1), T(2025, 1, 1))
+    bad = spark.createDataFrame([("2024-Q5",)], "q string").select(quarter_bounds("q").alias("b"))
+    with pytest.raises(Exception, match="malformed quarter label"):
+        bad.collect()
