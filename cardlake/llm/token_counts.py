@@ -30,7 +30,7 @@ PRE_TOKEN = regex.compile(
 # no other spaces can be cut at every space.
 WORD_START = regex.compile(rf" (?=[^{WHITE}\s])")
 OTHER_SPACE = re.compile(r" (?:\s|\Z)")
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 800_000
 FIRST = " "  # marks the first stretch of a text; the others never start with a space
 NO_RANK = np.int64(1 << 40)
 
