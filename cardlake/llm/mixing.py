@@ -21,6 +21,8 @@ from cardlake.llm.common import SPACE_CLASS, stored, text_or_empty, with_offsets
 PERMUTATION_STEPS = 8
 RUN = 1 << 12  # slots that one row of the slot generator stands for
 
+SLOTS_PER_TASK = 1 << 19
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -126,7 +128,7 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     runs = (
         sources.where(F.col("slots") > 0)
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {RUN}"))))
-        .repartition("source_no", "run")
+        .repartition(1 + total // SLOTS_PER_TASK, "source_no", "run")
     )
     first = F.col("run") * RUN
     slots = runs.withColumn("slot", F.explode(F.sequence(first, F.least(first + RUN, "slots") - 1)))
