@@ -22,9 +22,9 @@ def strip_space(col: Column) -> Column:
 
 
 def decimal_text(col: Column) -> Column:
-    """The trimmed text when it is a plain decimal number, else NULL."""
+    """The trimmed text when it is a plain decimal number, else NULL; zero loses its exponent, which casts refuse."""
     t = strip_space(col)
-    return F.when(t.rlike(DECIMAL_PATTERN), t)
+    return F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, r"^([+-]?[0.]+)[eE].*", "$1"))
 
 
 def integer_text(col: Column) -> Column:

@@ -12,10 +12,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.times import ntz_literal
+from cardlake.functions.times import as_naive, ntz_literal
 
-LABEL_PATTERN = r"^[0-9]{4}-Q[1-4]$"
-_LABEL_RE = re.compile(LABEL_PATTERN)
+LABEL_PATTERN = "[0-9]{4}-Q[1-4]"
 
 
 class QuarterError(ValueError):
@@ -28,9 +27,15 @@ def quarter_label(ts: Column | str) -> Column:
     return F.when(ts.isNotNull(), F.format_string("%04d-Q%d", F.year(ts), F.quarter(ts)))
 
 
+def quarter_of(instant: dt.datetime | str) -> str:
+    """The ``YYYY-Qn`` label of one instant."""
+    instant = as_naive(instant)
+    return f"{instant.year:04d}-Q{(instant.month + 2) // 3}"
+
+
 def parse_quarter(label: str) -> tuple[dt.datetime, dt.datetime]:
     """Bounds of a quarter label given as a job parameter; raises ``QuarterError`` if malformed."""
-    if not isinstance(label, str) or not _LABEL_RE.match(label):
+    if not isinstance(label, str) or not re.fullmatch(LABEL_PATTERN, label):
         raise QuarterError(f"malformed quarter label {label!r}; expected YYYY-Qn with n in 1..4")
     year, q = int(label[:4]), int(label[-1])
     start = dt.datetime(year, 3 * q - 2, 1)
@@ -53,7 +58,7 @@ def quarter_bounds(label: Column | str) -> Column:
         F.lit(1), F.lit(0), F.lit(0), F.lit(0),
     )
     bad = F.raise_error(F.concat(F.lit("malformed quarter label: "), label))
-    valid = label.rlike(LABEL_PATTERN)
+    valid = label.rlike(rf"^{LABEL_PATTERN}\z")
     return F.struct(
         F.when(valid, start).otherwise(bad).alias("quarter_start"),
         F.when(valid, nxt).otherwise(bad).alias("next_quarter_start"),

@@ -4,36 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake.schemas import FIELDS, TEXT_FIELDS
 from cardlake.session import spread
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text is one JSON object and nothing else.
-
-    ``json_object_keys`` is NULL for invalid JSON and for any other JSON kind;
-    the brace test rules out trailing text after a complete object.
-    """
-    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-    return F.coalesce(F.json_object_keys(value).isNotNull() & trimmed.endswith("}"), F.lit(False))
+# A number as a member's value, found by stepping over strings from the start or the last match.
+_NUMBER_MEMBER = (
+    r'\G((?:[^":]|"(?:[^"\\]|\\.)*+"|:(?!\s*-?[0-9]))*+:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
+_FLAT_OBJECT = r'^\s*\{(?:[^"{\[]|"(?:[^"\\]|\\.)*+")*+\z'
+_STRICT = {"allowSingleQuotes": "false"}
+_END = "end of the payload"
 
 
 def decode_payload(value: Column) -> Column:
-    """Struct of the 22 fields as text, or all NULL when the payload is not an object.
+    """Struct (fields, end): the 22 fields as text; ``end`` is 0 when the text is one JSON value and nothing else.
 
     Keys match by exact name; a repeated key keeps its last value; JSON null and
-    absent keys give NULL; non-string values give their JSON text.
+    absent keys give NULL. A number keeps its digits as written (in an object
+    without nested values; the parser rewrites them there). The payload is read
+    as a member of an object with one more member after it, which is only found
+    if the payload ends where its value does.
     """
-    return F.from_json(value, TEXT_FIELDS)
+    numbers = value.rlike(r'"\s*:\s*-?[0-9]') & value.rlike(_FLAT_OBJECT)
+    quoted = F.when(numbers, F.regexp_replace(value, _NUMBER_MEMBER, '$1"$2"')).otherwise(value)
+    schema = T.StructType([T.StructField("fields", TEXT_FIELDS), T.StructField(_END, T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"fields":'), quoted, F.lit(f',"{_END}":0}}')), schema, _STRICT)
+    return F.struct(parsed["fields"].alias("fields"), parsed[_END].alias("end"))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset")) -> DataFrame:
-    """``keep`` columns, ``parsed`` and the 22 field columns for every message."""
-    parsed = is_json_object(F.col("value"))
-    fields = decode_payload(F.col("value"))
-    return (
-        spread(messages)
-        .select(*keep, parsed.alias("parsed"), fields.alias("_f"))
-        .select(*keep, "parsed", *[F.when(F.col("parsed"), F.col("_f")[name]).alias(name) for name in FIELDS])
+    """``keep`` columns, ``parsed`` and the 22 field columns for every message.
+
+    ``parsed`` is false for anything but one JSON object.
+    """
+    payload = spread(messages).select(*keep, decode_payload(F.col("value")).alias("_p"))
+    parsed = F.col("_p.end").isNotNull() & F.col("_p.fields").isNotNull()
+    return payload.select(*keep, parsed.alias("parsed"), F.col("_p.fields").alias("_f")).select(
+        *keep, "parsed", *[F.when(F.col("parsed"), F.col("_f")[name]).alias(name) for name in FIELDS]
     )

@@ -9,21 +9,20 @@ Variant B (``run_quarter_snapshot``): features per category over one named
 quarter, appended to the B store; ``run_quarter_backfill`` does every quarter
 of history in one pass and one write.
 
-Each job is one lazy plan and one write; counts come from the checks or from
-observed metrics of the write itself, never from extra passes over the data.
+Each job is one lazy plan and one write. Counts come from the checks, from the
+features written, or from a count that reads no column.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.quarters import parse_quarter
-from cardlake.functions.times import ntz_literal, utc_now
+from cardlake.functions.quarters import in_quarter, parse_quarter, quarter_of
+from cardlake.functions.times import utc_now
 from cardlake.operators.checks import check_fresh, check_not_empty, enforce, FRESHNESS_WINDOW
 from cardlake.operators.features import (
     category_quarter_backfill, category_quarter_features, stamp_quarter_snapshot,
@@ -46,7 +45,7 @@ def run_state_snapshot(raw: DataFrame, store: SnapshotStore, run_ts: dt.datetime
     """Variant A job; raises ``DataCheckError`` on an empty raw table or a stale store."""
     loaded = enforce(check_not_empty(raw), "raw_not_empty")
     snapshot = stamp_state_snapshot(state_features_with_velocity(raw), run_ts)
-    appended = store.append(snapshot, run_ts)
+    appended = store.append(snapshot, run_ts, label=quarter_of(run_ts))
     written = appended.count()
     enforce(check_fresh(store.read(), now or utc_now(), max_age), "output_fresh")
     return JobResult(appended, {"loaded": loaded, "written": written})
@@ -55,26 +54,13 @@ def run_state_snapshot(raw: DataFrame, store: SnapshotStore, run_ts: dt.datetime
 def run_quarter_snapshot(raw: DataFrame, store: SnapshotStore, quarter: str, run_ts: dt.datetime | str,
                          created_at: dt.datetime | None = None) -> JobResult:
     """Variant B job for one quarter; a malformed quarter raises before anything is written."""
-    start, end = parse_quarter(quarter)
-    if store.has_run(run_ts, quarter):
-        return JobResult(store.spark.createDataFrame([], store.schema), {"written": 0})
-    ts = F.col("trans_date_trans_time")
-    measures = [
-        F.count(F.lit(1)).alias("loaded"),
-        F.count_if((ts >= ntz_literal(start)) & (ts < ntz_literal(end))).alias("in_quarter"),
-    ]
-    counts = Observation(f"quarter_run_{uuid.uuid4().hex}")
-    observed = raw.observe(counts, *measures)
-    features = category_quarter_features(observed, quarter)
-    snapshot = stamp_quarter_snapshot(features, run_ts, created_at or utc_now(), quarter=quarter)
+    parse_quarter(quarter)
+    snapshot = stamp_quarter_snapshot(category_quarter_features(raw, quarter), run_ts, created_at or utc_now(), quarter=quarter)
     appended = store.append(snapshot, run_ts, label=quarter)
-    try:
-        report = dict(counts.get)
-    except Exception:
-        # A plan the optimizer folds to constants reports no metrics; count directly.
-        report = raw.agg(*measures).first().asDict()
-    report["written"] = appended.count()
-    return JobResult(appended, report)
+    written, counted = appended.agg(F.count("*"), F.sum("total_transactions")).first()
+    # Every row of the quarter is counted in one feature row; a repeated run has none and counts the rows.
+    inside = in_quarter(raw, quarter).count() if counted is None else counted
+    return JobResult(appended, {"loaded": raw.count(), "in_quarter": inside, "written": written})
 
 
 def run_quarter_backfill(raw: DataFrame, store: SnapshotStore, run_ts: dt.datetime | str,

@@ -50,18 +50,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one visible file below it."""
+    """True when ``path`` exists and holds at least one file that Spark would read.
+
+    Files in hidden folders are what a write left behind when it died.
+    """
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return False
+    root = fs.makeQualified(hpath).toString()
     files = fs.listFiles(hpath, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        names = files.next().getPath().toString()[len(root):].strip("/").split("/")
+        if not any(name.startswith(("_", ".")) for name in names):
             return True
     return False
 
 
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """The names directly below ``path``; none when it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder, lineage cut.
 

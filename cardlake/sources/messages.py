@@ -24,17 +24,18 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                         max_offsets_per_trigger: int | None = None) -> DataFrame:
+                         max_offsets_per_trigger: int | None = None, skip_lost: bool = False) -> DataFrame:
     """The topic read from Kafka from the earliest offset, in the same five columns.
 
-    Needs the Spark Kafka connector on the classpath.
+    The stream fails when messages were deleted before it read them, unless
+    ``skip_lost`` says to go on without them. Needs the Spark Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(not skip_lost).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlake.functions.quarters import quarter_label
 from cardlake.functions.times import ntz_literal
@@ -23,6 +24,7 @@ from cardlake.session import has_data_files
 
 LOAD_COLUMN = "load_id"
 QUARTER_COLUMN = "event_quarter"
+LOADED_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField(LOAD_COLUMN, StringType())])
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ class RawTable:
     def _appended(self) -> DataFrame | None:
         if not has_data_files(self.spark, self.location):
             return None
-        return self.spark.read.option("basePath", self.location).parquet(self.location)
+        return self.spark.read.schema(LOADED_SCHEMA).option("basePath", self.location).parquet(self.location)
 
     def read(self, exclude_load: str | None = None, with_load_id: bool = False) -> DataFrame:
         """All stored rows; ``exclude_load`` leaves one load's own folder out."""
@@ -91,7 +93,7 @@ class RawTable:
         path = self.load_path(load_id)
         if not has_data_files(self.spark, path):
             return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.parquet(path).select(*RAW_COLUMNS)
+        return self.spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
 class Quarantine:

@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from cardlake.functions.times import as_naive, ntz_literal
 from cardlake.schemas import QUARTER_SNAPSHOT_SCHEMA, STATE_SNAPSHOT_SCHEMA
-from cardlake.session import has_data_files
+from cardlake.session import file_names, has_data_files, write_marker
 
 RUN_COLUMN = "run_id"
+MARKERS = "_finished"  # a hidden folder with one empty file per finished label
 
 
 def run_token(run_ts: dt.datetime | str) -> str:
@@ -49,10 +50,13 @@ class SnapshotStore:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
+    def _stored(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
+
     def read(self) -> DataFrame:
         parts = [self._conform(self.spark.read.parquet(p)) for p in self.base]
         if has_data_files(self.spark, self.location):
-            parts.append(self._conform(self.spark.read.option("basePath", self.location).parquet(self.location)))
+            parts.append(self._conform(self._stored(self.location)))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         out = parts[0]
@@ -63,36 +67,40 @@ class SnapshotStore:
     def run_path(self, run_ts: dt.datetime | str) -> str:
         return f"{self.location}/{RUN_COLUMN}={run_token(run_ts)}"
 
-    def has_run(self, run_ts: dt.datetime | str, label: str | None = None) -> bool:
-        """True when the store holds rows of this run (for this label, when given).
+    def finished_labels(self, run_ts: dt.datetime | str) -> set[str]:
+        """The quarter labels that this run has written completely, base tables included.
 
-        The run's own folder is checked on the file system first; only when it
-        holds nothing are the rows (base tables included) filtered by run instant.
+        A run marks each label only after its rows are in place, so what a
+        crashed attempt left behind does not count.
         """
-        own = self.run_path(run_ts) if label is None else f"{self.run_path(run_ts)}/{self.label_col}={label}"
-        if has_data_files(self.spark, own):
-            return True
-        rows = self.read().where(F.col(self.run_col) == ntz_literal(run_ts))
-        if label is not None:
-            rows = rows.where(F.col(self.label_col) == F.lit(label))
-        return not rows.isEmpty()
+        found = file_names(self.spark, f"{self.run_path(run_ts)}/{MARKERS}")
+        for path in self.base:
+            rows = self.spark.read.parquet(path).where(F.col(self.run_col) == ntz_literal(run_ts))
+            found |= {row[0] for row in rows.select(self.label_col).distinct().collect()}
+        return found
 
     def append(self, rows: DataFrame, run_ts: dt.datetime | str, label: str | None = None) -> DataFrame:
-        """Append one run's rows unless the store already holds that run; return what was appended.
+        """Append one run's rows for the quarter labels it has not finished yet; return what was appended.
 
-        ``label`` narrows the run to one quarter label, for jobs that write one
-        quarter per run. Only the labels present in ``rows`` are (re)written.
+        ``label`` says that all rows have this one label, which saves computing
+        them when it is finished. An unfinished label's rows are replaced.
         """
-        if self.has_run(run_ts, label):
+        finished = self.finished_labels(run_ts)
+        if label in finished:
             return self.spark.createDataFrame([], self.schema)
-        (self._conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        missing = self._conform(rows).where(~F.col(self.label_col).isin(*finished)) if finished else self._conform(rows)
+        (missing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.label_col)
          .parquet(self.run_path(run_ts)))
-        return self.read_run(run_ts, label)
+        written = self.read_run(run_ts)
+        new = {row[0] for row in written.select(self.label_col).distinct().collect()} - finished
+        for name in sorted(new | ({label} if label else set())):
+            write_marker(self.spark, f"{self.run_path(run_ts)}/{MARKERS}/{name}")
+        return written.where(F.col(self.label_col).isin(*new))
 
     def read_run(self, run_ts: dt.datetime | str, label: str | None = None) -> DataFrame:
         path = self.run_path(run_ts)
         if not has_data_files(self.spark, path):
             return self.spark.createDataFrame([], self.schema)
-        rows = self._conform(self.spark.read.parquet(path))
+        rows = self._conform(self._stored(path))
         return rows if label is None else rows.where(F.col(self.label_col) == F.lit(label))

@@ -1,7 +1,7 @@
 """Resumable ingest into the raw table with Structured Streaming.
 
 Each micro-batch runs the same batch load as ``plans.ingest`` under the load id
-``<name>-<batch id>``: decode, type, quarantine refused input, keep the first
+``<name>-<id of the checkpoint>-<batch id>``, so streams never share a load: decode, type, quarantine refused input, keep the first
 accepted row per key, skip keys already stored, append. The checkpoint records
 offsets (topic) or processed files (folder) only after the batch is written,
 and a replayed batch rewrites its own load folder, so a restart or a replay
@@ -13,6 +13,9 @@ order (broker time, partition, offset) or the file order decides.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +36,23 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def _load_ids(name: str, checkpoint: str) -> Callable[[SparkSession, int], str]:
+    """Names the load of each batch.
+
+    Batch numbers start again with a new checkpoint, so the query id that Spark
+    keeps in the checkpoint is part of the name; it outlives restarts.
+    """
+    query_id: list[str] = []
+
+    def load_id(spark: SparkSession, batch_id: int) -> str:
+        if not query_id:
+            metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+            query_id.append(json.loads(metadata)["id"])
+        return f"{name}-{query_id[0]}-b{batch_id:012d}"
+
+    return load_id
+
+
 def _report(reports: str | None, spark: SparkSession, load_id: str, counts: dict) -> None:
     if reports is None or not counts:
         return
@@ -49,8 +69,10 @@ def ingest_topic(messages: DataFrame, raw: RawTable, quarantine: Quarantine, che
     ``reports`` optionally receives one row of load counts per batch (consumed,
     rejected, already_stored, repeated_in_load, stored).
     """
+    load_ids = _load_ids(name, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{name}-b{batch_id:012d}"
+        load_id = load_ids(batch.sparkSession, batch_id)
         result = load_messages(batch, raw, quarantine, load_id, profile, via_double)
         _report(reports, batch.sparkSession, load_id, result.counts)
 
@@ -70,8 +92,10 @@ def ingest_drop_folder(files: DataFrame, raw: RawTable, quarantine: Quarantine,
                        reports: str | None = None, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start loading whole CSV files from ``drop_file_stream`` into ``raw``; processed files are skipped on restart."""
+    load_ids = _load_ids(name, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{name}-b{batch_id:012d}"
+        load_id = load_ids(batch.sparkSession, batch_id)
         records = scan_records(lines_of_files(batch))
         result = load_records(records, raw, quarantine, load_id, profile)
         _report(reports, batch.sparkSession, load_id, result.counts)

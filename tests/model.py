@@ -37,7 +37,7 @@ def decode(value):
     if value is None:
         return False, {}
     try:
-        obj = json.loads(value)
+        obj = json.loads(value, parse_int=str, parse_float=str, parse_constant=float.fromhex)
     except ValueError:
         return False, {}
     if not isinstance(obj, dict):
