@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import text_or_empty
+from cardlake.llm.common import stored, text_or_empty
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -80,11 +81,11 @@ def train(texts: pd.Series, languages: pd.Series) -> LanguageModel:
     counts = np.full((CELLS, len(names)), 0.05)
     scripts = np.zeros((len(SCRIPTS), len(names)))
     for number, name in enumerate(names):
-        words = [w for text in texts[languages == name] for w in WORD.findall(text)]
-        if words:
-            cells, _, used, _ = _grams(words)
-            counts[:, number] += np.bincount(cells, minlength=CELLS)
-            scripts[:, number] += np.bincount(used, minlength=len(SCRIPTS))
+        for text in texts[languages == name]:
+            if words := WORD.findall(text):
+                cells, _, used, _ = _grams(words)
+                counts[:, number] += np.bincount(cells, minlength=CELLS)
+                scripts[:, number] += np.bincount(used, minlength=len(SCRIPTS))
     scores = np.log(counts / counts.sum(axis=0))
     return LanguageModel(names, scores.astype(np.float32), scripts > 0.001 * np.maximum(scripts.sum(axis=0), 1))
 
@@ -182,19 +183,23 @@ def predict(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarr
 
 
 def fit(
-    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", sample_rows: int = 2000, longest_text: int = 1 << 15
+    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", sample_texts: int = 500, longest_text: int = 1 << 15
 ) -> LanguageModel:
-    """Train on at most ``sample_rows`` rows per language of texts of at most ``longest_text`` characters.
+    """Train on at most ``sample_texts`` distinct texts per language, each of at most ``longest_text`` characters.
 
-    The rows are chosen by a hash of the text; rows without text or language
-    are not used. Without any, nothing can be predicted but ``und``.
+    The texts are chosen by a hash; only hashes are sorted. Rows without text or
+    language are not used. Without any, nothing can be predicted but ``und``.
     """
     rows = labelled.select(labelled[text_column].alias("text"), labelled[language_column].alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED) & F.char_length("text").between(1, longest_text))
     rows = rows.withColumn("order", F.xxhash64("text"))
-    languages = [row[0] for row in rows.groupBy("lang").count().orderBy("lang").collect()]
-    parts = [rows.where(F.col("lang") == name).orderBy("order").limit(sample_rows).select("text", "lang").toPandas() for name in languages]
-    sample = pd.concat(parts) if parts else pd.DataFrame({"text": [""], "lang": [UNDETERMINED]})
+    keys = stored(rows.select("lang", "order").distinct(), "language-keys")
+    names = [row[0] for row in keys.select("lang").distinct().orderBy("lang").collect()]
+    if not names:
+        return train(pd.Series([""]), pd.Series([UNDETERMINED]))
+    chosen = reduce(DataFrame.union, [keys.where(F.col("lang") == name).orderBy("order").limit(sample_texts) for name in names])
+    texts = rows.join(F.broadcast(stored(chosen, "language-sample")), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
+    sample = texts.orderBy("lang", "order").select("text", "lang").toPandas()
     return train(sample["text"], sample["lang"])
 
 

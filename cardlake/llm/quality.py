@@ -135,12 +135,12 @@ def fit(
 ) -> QualityModel:
     """Train on at most ``sample_rows`` rows per label (0 and 1) with texts of at most ``longest_text`` bytes.
 
-    The rows are chosen by a hash of their text; rows without text or label are
+    The rows are chosen by a hash of their id; rows without text or label are
     not used. The bounds hold for any size of the tables.
     """
     marked = labels.select(labels[id_column].alias("doc_id"), labels[label_column].cast("int").alias("label")).where("label in (0, 1)")
     texts = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text")).where(F.octet_length("text").between(1, longest_text))
-    hashed = stored(texts.select("doc_id", F.xxhash64("text").alias("order")).join(marked, "doc_id"), "quality-order")
+    hashed = stored(texts.select("doc_id", F.xxhash64("doc_id").alias("order")).join(marked, "doc_id"), "quality-order")
     chosen = [hashed.where(F.col("label") == label).orderBy("order", "doc_id").limit(sample_rows) for label in (0, 1)]
     chosen = stored(chosen[0].union(chosen[1]).distinct(), "quality-sample")
     sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("order", "doc_id").select("text", "label").toPandas()
