@@ -34,7 +34,7 @@ SCRIPT_STARTS = np.array(list(SCRIPTS.values()))
 CELLS = 1 << 16          # n-grams are counted in this many hash cells per language
 SWITCH_PENALTY = 8.0
 WORD_LIMIT = 4.0         # the most that one word can speak for one language over another
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 WORDS_AT_ONCE = 1_000_000
 
 

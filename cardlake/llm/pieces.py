@@ -27,7 +27,7 @@ from cardlake.llm.common import text_or_empty
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 KNOWN_PAIRS = 300_000
 OUTPUT_BYTES = 8 << 20
 
