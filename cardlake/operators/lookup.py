@@ -69,3 +69,9 @@ def summarize(result: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"),
         F.transform(rows, lambda r: r.dropFields("_pos")).alias("data"),
     )
+
+
+def search_features(store: DataFrame, quarter: str | None = None, state: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """A whole lookup: the filtered rows, newest first, cut to ``limit``, in one envelope row."""
+    found = recent_features(filter_features(store, quarter, state), limit)
+    return summarize(found.orderBy("row_no").drop("row_no"))

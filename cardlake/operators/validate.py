@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.coerce import Profile, coerce
@@ -39,3 +39,15 @@ def reason_counts(rejects: DataFrame, reasons: str = "reasons") -> DataFrame:
         rejects.select(F.explode(reasons).alias("reason"))
         .groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def reasons_by_load(quarantined: DataFrame) -> DataFrame:
+    """Refused rows per load and reason, with the load's earliest quarantine time.
+
+    A row counts once under each of its reasons, and under NULL if it has none.
+    """
+    reasons = quarantined.select("load_id", "quarantined_at", F.explode_outer(F.array_distinct("reasons")).alias("reason"))
+    counts = reasons.groupBy("load_id", "reason").agg(F.count("*").alias("refused_rows"), F.min("quarantined_at").alias("first"))
+    return counts.select(
+        "load_id", "reason", "refused_rows", F.min("first").over(Window.partitionBy("load_id")).alias("first_quarantined_at")
+    )

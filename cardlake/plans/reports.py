@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import lenient_from_parts, lenient_parts
 from cardlake.functions.quarters import in_quarter, quarter_bounds as bounds_of, quarter_label as label_of
-from cardlake.operators import checks, dedup, features, lookup
+from cardlake.operators import checks, dedup, features, history, lookup
 from cardlake.operators.coerce import coerce
 from cardlake.operators.decode import decode_messages
 from cardlake.operators.encode import encode_rows, records_to_messages
-from cardlake.operators.validate import reason_counts, rejected, type_messages
+from cardlake.operators.validate import reason_counts, reasons_by_load, rejected, type_messages
 from cardlake.plans import ingest
-from cardlake.plans.warehouse import CSV_LINES, MESSAGES, QUARTER_STORE, RAW_TABLE, STATE_STORE, read_table
+from cardlake.plans.warehouse import CSV_LINES, MESSAGES, QUARANTINED, QUARTER_STORE, RAW_TABLE, STATE_STORE, read_table
 from cardlake.schemas import FIELDS, RAW_COLUMNS
 from cardlake.sources.csv_drops import read_drop_lines, scan_records
 from cardlake.plans.warehouse import table_path
@@ -190,6 +190,17 @@ def ingest_duplicates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lost_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent transactions whose content differs from the row that was kept, with the fields that differ."""
+    raw = _raw(spark, root)
+    return history.lost_corrections(ingest.classify_messages(_messages(spark, root), raw), raw)
+
+
+def quarantine_reasons_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per load and reason, to watch data quality over time."""
+    return reasons_by_load(read_table(spark, root, QUARANTINED))
+
+
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
     """Raw-table rows as JSON messages of strings, for replay into the topic."""
     return encode_rows(_raw(spark, root))
@@ -250,6 +261,17 @@ def features_summary(spark: SparkSession, root: str) -> DataFrame:
     return lookup.summarize(lookup.sort_features(lookup.latest_features(read_table(spark, root, STATE_STORE))))
 
 
+def features_search(spark: SparkSession, root: str, quarter: str | None = EXAMPLE_LOOKUP_QUARTER,
+                    state: str | None = EXAMPLE_LOOKUP_STATE, limit: int = lookup.DEFAULT_LIMIT) -> DataFrame:
+    """A whole lookup as the feature service answers it: filters, newest first, limit and envelope."""
+    return lookup.search_features(read_table(spark, root, STATE_STORE), quarter, state, limit)
+
+
+def feature_quarter_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each category and state moved from one quarter's final run to the next quarter's."""
+    return history.quarter_changes(read_table(spark, root, STATE_STORE))
+
+
 # Quarters -----------------------------------------------------------------------
 
 def quarter_label(spark: SparkSession, root: str) -> DataFrame:

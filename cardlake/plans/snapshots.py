@@ -7,7 +7,8 @@ check the store holds rows from the last day.
 
 Variant B (``run_quarter_snapshot``): features per category over one named
 quarter, appended to the B store; ``run_quarter_backfill`` does every quarter
-of history in one pass and one write.
+of history in one pass and one write, and ``refresh_outdated_quarters`` those
+that gained rows since their last run.
 
 Each job is one lazy plan and one write. Counts come from the checks, from the
 features written, or from a count that reads no column.
@@ -21,8 +22,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.quarters import in_quarter, parse_quarter, quarter_of
-from cardlake.functions.times import utc_now
+from cardlake.functions.quarters import in_quarter, parse_quarter, quarter_label, quarter_of
+from cardlake.functions.times import ntz_literal, utc_now
 from cardlake.operators.checks import check_fresh, check_not_empty, enforce, FRESHNESS_WINDOW
 from cardlake.operators.features import (
     category_quarter_backfill, category_quarter_features, stamp_quarter_snapshot,
@@ -71,3 +72,27 @@ def run_quarter_backfill(raw: DataFrame, store: SnapshotStore, run_ts: dt.dateti
     appended = store.append(snapshot, run_ts)
     return JobResult(appended, {"written": appended.count()})
 
+
+def outdated_quarters(raw: DataFrame, store: DataFrame) -> DataFrame:
+    """(quarter_label) of the quarters without a variant B run, or with rows stored after their last one."""
+    gained = raw.where(F.col("trans_date_trans_time").isNotNull()).groupBy(
+        quarter_label("trans_date_trans_time").alias("quarter_label")).agg(F.max("ingested_at").alias("newest"))
+    runs = store.groupBy(F.col("batch_quarter").alias("quarter_label")).agg(
+        F.max("run_timestamp").alias("last_run"), F.lit(True).alias("has_run"))
+    return gained.join(runs, "quarter_label", "left").where(
+        F.col("has_run").isNull() | (F.col("newest") > F.col("last_run"))).select("quarter_label")
+
+
+def refresh_outdated_quarters(raw: DataFrame, store: SnapshotStore, run_ts: dt.datetime | str,
+                              created_at: dt.datetime | None = None) -> JobResult:
+    """Recompute the variant B features of the outdated quarters only, over all of their rows."""
+    labels = sorted(row[0] for row in outdated_quarters(raw, store.read()).collect())  # one per calendar quarter
+    if not labels:
+        return JobResult(store.read().limit(0), {"quarters": 0, "written": 0})
+    event_time = F.col("trans_date_trans_time")
+    # The time range lets Parquet skip row groups; the labels pick the quarters within it.
+    late = raw.where((event_time >= ntz_literal(parse_quarter(labels[0])[0])) & (event_time < ntz_literal(parse_quarter(labels[-1])[1]))
+                     & quarter_label(event_time).isin(*labels))
+    snapshot = stamp_quarter_snapshot(category_quarter_backfill(late), run_ts, created_at or utc_now())
+    appended = store.append(snapshot, run_ts)
+    return JobResult(appended, {"quarters": len(labels), "written": appended.count()})

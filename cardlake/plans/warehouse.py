@@ -9,6 +9,7 @@ MESSAGES = "txn_messages"
 CSV_LINES = "txn_csv_lines"
 STATE_STORE = "feature_snapshots"
 QUARTER_STORE = "quarter_feature_snapshots"
+QUARANTINED = "quarantined_records"
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,7 +9,8 @@ import pytest
 from cardlake.plans import reports
 from cardlake.plans.reference_sql import reference_queries
 
-TABLES = ["stored_transactions", "txn_messages", "txn_csv_lines", "feature_snapshots", "quarter_feature_snapshots"]
+TABLES = ["stored_transactions", "txn_messages", "txn_csv_lines", "feature_snapshots", "quarter_feature_snapshots",
+          "quarantined_records"]
 SQL = reference_queries()
 
 
