@@ -7,10 +7,14 @@ source counts of a shard are multinomial draws while each source's total stays
 exact. A slot's number is mapped to a block through a pseudorandom permutation
 of the source's block numbers; a source that is used more than once goes through a
 new permutation each time. Slots and blocks are then joined by block number.
+
+The pieces of documents that lie in each block are kept too, so that the text
+of a shard, or of the whole mix, can be put together from the slots.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.common import SPACE_CLASS, stored, text_or_empty, with_offsets
 
 PERMUTATION_STEPS = 8
+SPACES = " \t\n\v\f\r"  # the characters of SPACE_CLASS
 RUN = 1 << 12  # slots that one row of the slot generator stands for
 
 SLOTS_PER_TASK = 1 << 19
@@ -28,12 +33,16 @@ SLOTS_PER_TASK = 1 << 19
 class Mixture:
     """``documents``: what the mix takes of each row. ``slots``: the block that fills each slot of each shard.
 
-    ``sources``: the target and the numbers of blocks and slots of each source.
+    ``sources``: the target and the numbers of blocks and slots of each source. ``pieces``: the words in each
+    block, as doc_id, first_word (from 0) and words; ``start``, the number of words before the document in its
+    source, tells apart documents that share an id.
     """
 
     documents: DataFrame
     slots: DataFrame
     sources: DataFrame
+    pieces: DataFrame
+    block_words: int
 
 
 def mix_sources(
@@ -60,7 +69,7 @@ def mix_sources(
         docs.select(
             docs[id_column].alias("doc_id"),
             docs[source_column].cast("string").alias("source"),
-            F.regexp_count(text_or_empty(docs, text_column), F.lit(f"[^{SPACE_CLASS}]+")).cast("long").alias("size"),
+            _word_count(text_or_empty(docs, text_column)).alias("size"),
         ),
         "mix-rows",
     )
@@ -72,10 +81,9 @@ def mix_sources(
     )
     placed = stored(with_offsets(numbered, "source_no", "size", ["doc_id", "size"], "start"), "mix-placed")
     slots = _slots(sources, shard_slots, seed)
-    uses = slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    pieces = _pieces(placed, block_words)
     taken = (
-        _pieces(placed, block_words)
-        .join(uses, ["source_no", "block"])
+        pieces.join(_uses(slots), ["source_no", "block"])
         .groupBy("source_no", "start")
         .agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
     )
@@ -87,7 +95,65 @@ def mix_sources(
         .join(sources, "source_no")
         .select("doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
-    return Mixture(documents, slots, sources)
+    return Mixture(documents, slots, sources, pieces, block_words)
+
+
+def mixed_texts(
+    docs: DataFrame, mixed: Mixture, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+) -> DataFrame:
+    """The rows of ``docs`` with the words that ``mixed``, made from them, takes.
+
+    A document's n-th row has the words of those of its blocks that are used n
+    times or more, so each word comes exactly as often as the mix takes it. A row
+    with all words has the text as it was. Documents without words come once.
+    """
+    used = (
+        mixed.pieces.join(_uses(mixed.slots), ["source_no", "block"], "left")
+        .groupBy("source_no", "start", "doc_id")
+        .agg(F.sum("words").alias("size"), F.sort_array(F.collect_list(F.struct("block", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("blocks"))
+        .join(mixed.sources.select("source_no", "source"), "source_no")
+        .select(
+            # Structs are equal where both hold NULL.
+            F.struct("source", "doc_id", "size").alias("_key"),
+            "start",
+            (F.col("start") % mixed.block_words).cast("int").alias("_lead"),
+            F.transform("blocks", lambda block: block["uses"]).alias("_uses"),
+        )
+    )
+    # Rows of one source, id and size are matched one to one, in any fixed order.
+    used = used.withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("start"))).drop("start")
+    text = text_or_empty(docs, text_column)
+    key = F.struct(docs[source_column].cast("string").alias("source"), docs[id_column].alias("doc_id"), _word_count(text).alias("size"))
+    keyed = docs.withColumn("_key", key)
+    worded = keyed.where("_key.size > 0").withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(text_column))))
+    copies = worded.join(used.where(F.array_max("_uses") > 0), ["_key", "_nth"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("_uses"))))
+    whole = F.array_min("_uses") >= F.col("_copy")
+    part = _words_of_blocks(F.col(text_column).cast("string"), F.col("_lead"), mixed.block_words, lambda at: F.get("_uses", at) >= F.col("_copy"))
+    taken = copies.withColumn(text_column, F.when(whole, F.col(text_column)).otherwise(part))
+    return taken.select(docs.columns).union(keyed.where("_key.size = 0").select(docs.columns))
+
+
+def _words_of_blocks(text: Column, lead: Column, block_words: int, chosen: Callable[[Column], Column]) -> Column:
+    """The words of a text that lie in the chosen blocks, with the white space after each.
+
+    ``lead`` words of other documents come first in the text's first block; as many
+    stand-ins are put before the text while it is cut and taken off again.
+    """
+    cut = F.regexp_extract_all(
+        F.concat(F.repeat(F.lit("x "), lead), F.ltrim(text, F.lit(SPACES))),
+        F.lit(f"(?:[^{SPACE_CLASS}]++[{SPACE_CLASS}]*+){{1,{block_words}}}+"), F.lit(0),
+    )
+    own = F.transform(cut, lambda words, at: F.when(~chosen(at), "").when(at == 0, F.substring(words, 2 * lead + 1, F.length(words))).otherwise(words))
+    return F.array_join(own, "")
+
+
+def _word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(f"[^{SPACE_CLASS}]+")).cast("long")
+
+
+def _uses(slots: DataFrame) -> DataFrame:
+    """How many slots each block fills; blocks that fill none are missing."""
+    return slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
 
 
 def _targets(rows: DataFrame, share: float, weights: tuple[int, ...], max_repeats: int, block_words: int) -> DataFrame:
@@ -152,6 +218,9 @@ def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
     """The blocks that each document's words fall into, with the words in each."""
     end = F.col("start") + F.col("size")
     blocks = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))
-    pieces = placed.where(F.col("size") > 0).select("source_no", "start", end.alias("end"), F.explode(blocks).alias("block"))
-    first = F.col("block") * block_words
-    return pieces.withColumn("words", F.least("end", first + block_words) - F.greatest("start", first))
+    pieces = placed.where(F.col("size") > 0).select("source_no", "start", "doc_id", end.alias("end"), F.explode(blocks).alias("block"))
+    first = F.greatest("start", F.col("block") * block_words)
+    return pieces.select(
+        "source_no", "block", "doc_id", "start", (first - F.col("start")).alias("first_word"),
+        (F.least("end", (F.col("block") + 1) * block_words) - first).alias("words"),
+    )

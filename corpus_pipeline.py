@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardlake.llm import language
 from cardlake.llm.common import shipped_if_small, stored
 from cardlake.llm.exact_dedup import exact_dedup
-from cardlake.llm.mixing import mix_sources
+from cardlake.llm.mixing import mix_sources, mixed_texts
 from cardlake.llm.ngram_join import similar_components
 from cardlake.llm.pieces import encode_and_decode
 from cardlake.plans.warehouse import read_table
@@ -43,17 +43,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights.
+    """Repeat or leave out words, by blocks, so that the sources reach their target weights.
 
-    A document comes as often as the mix takes its words on average; a fraction
-    is decided by a hash of its id. Documents without words come once.
+    A document comes whole as often as the mix takes all of its words, and once more
+    with the words that are taken again. Documents without words come once.
     """
-    rate = F.col("taken") / F.col("size")
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = mix_sources(docs).documents.where("size > 0").groupBy("doc_id").agg(F.max(F.floor(rate + chance)).cast("int").alias("_copies"))
-    changed = stored(copies.where("_copies <> 1"), "copies")
-    times = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)))
-    return docs.join(shipped_if_small(changed), "doc_id", "left").withColumn("_copy", F.explode(times)).select(docs.columns)
+    measured = docs.withColumn("_length", F.char_length("text"))
+    mixed = mixed_texts(measured, mix_sources(docs))
+    length = F.char_length("text")
+    return mixed.withColumn("n_chars", F.when(length < F.col("_length"), length).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cardlake.llm import language, quality
 from cardlake.llm.exact_dedup import exact_dedup
-from cardlake.llm.mixing import mix_sources
+from cardlake.llm.mixing import mix_sources, mixed_texts
 from cardlake.llm.ngram_join import Similarity, similar_components
 from cardlake.llm.pieces import encode_and_decode
 from cardlake.llm.sharding import balanced_shards, difference
@@ -102,6 +103,52 @@ def test_slots_use_blocks_evenly(docs):
         assert set(blocks) <= set(range(sources[number]["blocks"]))
 
 
+def test_pieces_give_the_words_of_each_slot(docs, corpus):
+    texts = {doc_id: WORD.findall(text or "") for doc_id, text, _ in corpus}
+    mixed = mix_sources(docs, block_words=4, shard_slots=50)
+    blocks = defaultdict(list)
+    for piece in mixed.pieces.collect():
+        words = texts[piece["doc_id"]][piece["first_word"] :][: piece["words"]]
+        assert len(words) == piece["words"]
+        blocks[piece["source_no"], piece["block"]] += [(piece["doc_id"], word) for word in words]
+    assert Counter(doc_id for words in blocks.values() for doc_id, _ in words) == {d: len(words) for d, words in texts.items() if words}
+    assert all(len(words) <= 4 for words in blocks.values())
+    taken = Counter(doc_id for slot in mixed.slots.collect() for doc_id, _ in blocks[slot["source_no"], slot["block"]])
+    assert taken == {d: r["taken"] for d, r in rows(mixed.documents).items() if r["taken"]}
+
+
+def test_mixed_texts_have_the_words_that_the_mix_takes(docs, corpus):
+    texts = {doc_id: text for doc_id, text, _ in corpus}
+    mixed = mix_sources(docs, block_words=4)
+    found = defaultdict(list)
+    for row in mixed_texts(docs, mixed).collect():
+        found[row["doc_id"]].append(row["text"])
+    uses = Counter((s["source_no"], s["block"]) for s in mixed.slots.collect())
+    expected = defaultdict(Counter)
+    for piece in mixed.pieces.collect():
+        for word in WORD.findall(texts[piece["doc_id"]])[piece["first_word"] :][: piece["words"]]:
+            expected[piece["doc_id"]][word] += uses[piece["source_no"], piece["block"]]
+    for doc_id, text in texts.items():
+        if WORD.search(text or ""):
+            assert Counter(word for copy in found[doc_id] for word in WORD.findall(copy)) == +expected[doc_id]
+        else:
+            assert found[doc_id] == [text]
+
+
+def test_pipeline_mix_takes_parts_of_long_documents(spark):
+    # Made-up texts: one document has nearly all words of its source, and some rows share an id or have none.
+    long = " ".join(f"w{i}" for i in range(20_000))
+    made_up = [(1, long, "a"), (2, "one two", "a"), (3, long, "b"), (3, long + " ", "b"), (None, long, None), (None, " ".join(["x"] * 700), None), (4, long, "c")]
+    docs = spark.createDataFrame([(*row, len(row[1])) for row in made_up], "doc_id long, text string, source string, n_chars int")
+    taken, found = Counter(), Counter()
+    for row in mix_sources(docs).documents.collect():
+        taken[row["source"]] += row["taken"]
+    for row in corpus_pipeline.mix(spark, docs, "").collect():
+        found[row["source"]] += len(row["text"].split())
+        assert row["n_chars"] == len(row["text"])
+    assert found == taken
+
+
 def test_balanced_shards(docs, corpus):
     found = rows(balanced_shards(docs, 4, groups_per_task=10))
     home, slots, sizes = {}, defaultdict(list), Counter()
