@@ -34,6 +34,7 @@ SCRIPT_STARTS = np.array(list(SCRIPTS.values()))
 CELLS = 1 << 16          # n-grams are counted in this many hash cells per language
 SWITCH_PENALTY = 8.0
 WORD_LIMIT = 4.0         # the most that one word can speak for one language over another
+FOREIGN_LETTER = 20.0    # speaks against a language that does not use the letter's script; more than two switches cost
 KNOWN_WORDS = 300_000
 WORDS_AT_ONCE = 1_000_000
 
@@ -95,12 +96,17 @@ def _word_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
     cells, owners, scripts, letters_of = _grams(words)
     count = len(words)
     sums = np.empty((count, len(model.languages)), np.float32)
+    excluded = np.empty_like(sums)
+    told_apart = model.scripts.any(axis=1)  # scripts that no language uses speak against none
     for number in range(len(model.languages)):
         sums[:, number] = np.bincount(owners, model.scores[cells, number], count)
-        foreign = np.bincount(letters_of, ~model.scripts[scripts, number], count)
-        sums[:, number] -= 20 * foreign  # a letter of a script that the language does not use
+        excluded[:, number] = np.bincount(letters_of, (told_apart & ~model.scripts[:, number])[scripts], count)
+    excluded *= FOREIGN_LETTER
+    sums -= excluded
     lengths = np.fromiter(map(len, words), np.float32, count)
-    return np.column_stack([np.maximum(sums - sums.max(axis=1, keepdims=True), -WORD_LIMIT), lengths])
+    # The limit holds for what n-grams say; a script rules a language out however short the word is.
+    excluded -= excluded.min(axis=1, keepdims=True)
+    return np.column_stack([np.maximum(sums - sums.max(axis=1, keepdims=True), -WORD_LIMIT) - excluded, lengths])
 
 
 def _paths(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -225,6 +226,17 @@ def test_languages_and_spans(spark):
     assert language.spans(model, f"{ENGLISH}. {GERMAN}") == [(0, len(ENGLISH), "en"), (len(ENGLISH) + 2, len(ENGLISH) + 2 + len(GERMAN), "de")]
 
 
+def test_words_of_another_script_get_its_language():
+    # Made-up sentences; the Chinese one is a single word without spaces.
+    russian, chinese = "погода была хорошая и они шли через город", "天气很好他们走过城市"
+    model = language.train(pd.Series([ENGLISH, GERMAN, russian, chinese]), pd.Series(["en", "de", "ru", "zh"]))
+    for foreign, name in (("город", "ru"), ("и", "ru"), (chinese, "zh"), ("они шли", "ru")):
+        text = f"{ENGLISH} {foreign} {ENGLISH}"
+        start = len(ENGLISH) + 1
+        assert language.spans(model, text) == [(0, start - 1, "en"), (start, start + len(foreign), name), (start + len(foreign) + 1, len(text), "en")]
+    assert language.spans(model, f"{ENGLISH} αβγ {ENGLISH}") == [(0, 2 * len(ENGLISH) + 5, "en")]  # no language here uses Greek letters
+
+
 def test_quality_on_held_out_rows(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     model = quality.fit(docs.where("doc_id % 4 <> 1"), labels)
