@@ -64,6 +64,15 @@ def test_similar_components(docs, corpus, similarity, monkeypatch):
     assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == model_components(corpus, similarity)
 
 
+@pytest.mark.parametrize("percent", [50, 30])
+def test_similar_sets_of_very_different_sizes(spark, percent):
+    corpus = [(i, " ".join(f"w{i % 3}x{n}" for n in range(size)), "s") for i, size in enumerate([10, 9, 40, 20, 31, 13, 60, 70, 3, 1, 2])]
+    docs = spark.createDataFrame(corpus, "doc_id long, text string, source string")
+    found = rows(similar_components(docs, Similarity(1, percent)))
+    assert found[3]["component_id"] == 0
+    assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == model_components(corpus, Similarity(1, percent))
+
+
 def test_mix_sources(docs, corpus):
     sizes = {doc_id: len(WORD.findall(text or "")) for doc_id, text, _ in corpus}
     of_source = Counter()
