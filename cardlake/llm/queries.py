@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import language, quality
+from cardlake.llm import language, quality, toxicity
 from cardlake.llm.exact_dedup import exact_dedup
 from cardlake.llm.mixing import mix_sources
 from cardlake.llm.ngram_join import Similarity, similar_components
@@ -25,6 +25,7 @@ from cardlake.plans.warehouse import read_table
 
 TOKEN_LIMIT = 512
 GOOD = 0.7
+TOXIC = 0.5
 SHARDS = 8
 
 
@@ -103,3 +104,11 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, held_out, score, predicted: how toxic each document is, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs.where(~unseen), labels))
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
