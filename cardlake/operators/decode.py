@@ -10,13 +10,23 @@ from cardlake.schemas import FIELDS, TEXT_FIELDS
 from cardlake.session import spread
 
 
-# A number as a member's value, found by stepping over strings from the start or the last match.
+_TEXT = r'"(?:[^"\\]|\\.)*+"'
+
+
+def _nested(depth: int) -> str:
+    """A pattern for one array or object that holds at most ``depth`` more levels."""
+    inner = f"|{_nested(depth - 1)}" if depth else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]|{_TEXT}{inner})*+[\]}}]'
+
+
+# A number as a member's value, found by stepping over texts and nested values from the start or the last match.
+_NESTED = _nested(3)
 _NUMBER_MEMBER = (
-    r'\G((?:[^":]|"(?:[^"\\]|\\.)*+"|:(?!\s*-?[0-9]))*+:\s*)'
+    rf'\G((?:\A\s*\{{)?(?:[^":\[{{]|{_TEXT}|{_NESTED}|:(?!\s*-?[0-9]))*+:\s*)'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
-_FLAT_OBJECT = r'^\s*\{(?:[^"{\[]|"(?:[^"\\]|\\.)*+")*+\z'
-_STRICT = {"allowSingleQuotes": "false"}
+_OBJECT = rf'\A\s*\{{(?:[^"\[{{]|{_TEXT}|{_NESTED})*+\z'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of the payload"
 
 
@@ -24,12 +34,12 @@ def decode_payload(value: Column) -> Column:
     """Struct (fields, end): the 22 fields as text; ``end`` is 0 when the text is one JSON value and nothing else.
 
     Keys match by exact name; a repeated key keeps its last value; JSON null and
-    absent keys give NULL. A number keeps its digits as written (in an object
-    without nested values; the parser rewrites them there). The payload is read
+    absent keys give NULL. A number keeps its digits as written; inside nested
+    values, and beside values nested more than four deep, the parser rewrites it. The payload is read
     as a member of an object with one more member after it, which is only found
     if the payload ends where its value does.
     """
-    numbers = value.rlike(r'"\s*:\s*-?[0-9]') & value.rlike(_FLAT_OBJECT)
+    numbers = value.rlike(r'"\s*:\s*-?[0-9]') & value.rlike(_OBJECT)
     quoted = F.when(numbers, F.regexp_replace(value, _NUMBER_MEMBER, '$1"$2"')).otherwise(value)
     schema = T.StructType([T.StructField("fields", TEXT_FIELDS), T.StructField(_END, T.IntegerType())])
     parsed = F.from_json(F.concat(F.lit('{"fields":'), quoted, F.lit(f',"{_END}":0}}')), schema, _STRICT)

@@ -11,6 +11,8 @@ struct is combined map-side and the per-key result is tiny.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,11 @@ REPEATED_IN_LOAD = "repeated_in_load"
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def stored_key_hits(load_keys: DataFrame, stored: DataFrame | None,
+# The raw table, or what finds the stored rows that may hold any of the given keys.
+Stored = DataFrame | Callable[[DataFrame], DataFrame] | None
+
+
+def stored_key_hits(load_keys: DataFrame, stored: Stored,
                     broadcast_limit: int = BROADCAST_KEY_LIMIT, keys_fit: bool | None = None) -> DataFrame:
     """The distinct keys of ``load_keys`` that ``stored`` already holds (exact text match).
 
@@ -35,6 +41,8 @@ def stored_key_hits(load_keys: DataFrame, stored: DataFrame | None,
     """
     if stored is None:
         return load_keys.limit(0)
+    if callable(stored):
+        stored = stored(load_keys)
     stored_keys = stored.select(KEY).where(F.col(KEY).isNotNull())
     if keys_fit is None:
         keys_fit = fits(load_keys, broadcast_limit)
@@ -46,7 +54,7 @@ def stored_key_hits(load_keys: DataFrame, stored: DataFrame | None,
     return load_keys.join(stored_keys, KEY, "left_semi")
 
 
-def classify_load(accepted: DataFrame, order: list[str], stored: DataFrame | None = None,
+def classify_load(accepted: DataFrame, order: list[str], stored: Stored = None,
                   broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Tag each accepted row with ``status`` and the earliest row of its key.
 
@@ -86,7 +94,7 @@ def first_valid(accepted: DataFrame, order: list[str]) -> DataFrame:
     return classify_load(accepted, order).where(F.col("_is_first")).drop("_first", "_is_first", "status")
 
 
-def new_rows(accepted: DataFrame, order: list[str], stored: DataFrame | None) -> DataFrame:
+def new_rows(accepted: DataFrame, order: list[str], stored: Stored) -> DataFrame:
     """The rows a load appends: first per key, key not already stored."""
     return (
         classify_load(accepted, order, stored)

@@ -9,22 +9,24 @@ Loads are idempotent per ``load_id``: running one again replaces its own output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.times import utc_now
+from cardlake.functions.times import ntz_literal, utc_now
 from cardlake.operators.coerce import Profile, coerce
 from cardlake.operators.dedup import (
-    ALREADY_STORED, BROADCAST_KEY_LIMIT, REPEATED_IN_LOAD, STORED, classify_load,
+    ALREADY_STORED, BROADCAST_KEY_LIMIT, REPEATED_IN_LOAD, STORED, Stored, classify_load,
 )
+from cardlake.operators.encode import encode_rows
 from cardlake.operators.validate import accepted, rejected, type_messages
 from cardlake.schemas import FIELDS
 from cardlake.sources.messages import LOG_ORDER
 from cardlake.session import checkpointed, spread
-from cardlake.sources.raw_table import Quarantine, RawTable
+from cardlake.sources.raw_table import QUARANTINE_ORDER, Quarantine, RawTable
 
 CSV_ORDER = ["file_name", "record_no"]
 REJECTED = "rejected"
@@ -46,7 +48,7 @@ def type_records(records: DataFrame, profile: str | Profile = "A", via_double: b
     return typed.withColumnRenamed("rejected_fields", "reasons")
 
 
-def classify_messages(messages: DataFrame, stored: DataFrame | None, profile: str | Profile = "A",
+def classify_messages(messages: DataFrame, stored: Stored, profile: str | Profile = "A",
                       via_double: bool = False, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Every message with typed fields, ``reasons`` and ``status``.
 
@@ -58,7 +60,7 @@ def classify_messages(messages: DataFrame, stored: DataFrame | None, profile: st
     return _classify(_computed_once(typed), LOG_ORDER, stored, broadcast_limit)
 
 
-def classify_records(records: DataFrame, stored: DataFrame | None, profile: str | Profile = "A",
+def classify_records(records: DataFrame, stored: Stored, profile: str | Profile = "A",
                      via_double: bool = False) -> DataFrame:
     """Every CSV record with typed fields, ``reasons`` and ``status`` (as ``classify_messages``).
 
@@ -74,7 +76,7 @@ def _computed_once(typed: DataFrame) -> DataFrame:
     return checkpointed(typed)
 
 
-def _classify(typed: DataFrame, order: list[str], stored: DataFrame | None,
+def _classify(typed: DataFrame, order: list[str], stored: Stored,
               broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     ok = classify_load(accepted(typed), order, stored, broadcast_limit)
     bad = (rejected(typed)
@@ -96,19 +98,19 @@ def status_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def _load(typed: DataFrame, order: list[str], stored: DataFrame, raw: RawTable, quarantine: Quarantine | None,
-          load_id: str, ingested_at: dt.datetime | None, reject_cols: list[str]) -> LoadResult:
-    """Classify, quarantine, append and count one load.
+def _load(typed: DataFrame, order: list[str], raw: RawTable, quarantine: Quarantine | None,
+          load_id: str, ingested_at: dt.datetime | None, refused: Callable[[DataFrame], DataFrame]) -> LoadResult:
+    """Classify, quarantine, append and count one load; ``refused`` gives the quarantine's columns.
 
     The typed input and its classification are each computed once and kept
     (memory, spilling to disk) for the few actions of the load; if an executor
     is lost, Spark recomputes the lost blocks from the immutable input.
     """
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    classified = _classify(typed, order, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _classify(typed, order, lambda keys: raw.stored_keys(keys, without_load=load_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine is not None:
-            quarantine.write(classified.where(F.col("status") == REJECTED).select(*reject_cols), load_id)
+            quarantine.write(refused(classified.where(F.col("status") == REJECTED)), load_id)
         new = classified.where(F.col("status") == STORED).select(*FIELDS)
         appended = raw.append(new, load_id, ingested_at or utc_now())
         row = status_counts(classified).first()
@@ -124,8 +126,8 @@ def load_messages(messages: DataFrame, raw: RawTable, quarantine: Quarantine | N
                   ingested_at: dt.datetime | None = None) -> LoadResult:
     """Load topic messages into ``raw``; refused messages go to ``quarantine`` with reasons."""
     typed = type_messages(messages, profile, via_double, keep=MESSAGE_KEYS)
-    return _load(typed, LOG_ORDER, raw.read(exclude_load=load_id), raw, quarantine, load_id, ingested_at,
-                 ["partition_id", "msg_offset", "value", "reasons"])
+    return _load(typed, LOG_ORDER, raw, quarantine, load_id, ingested_at,
+                 lambda bad: bad.select("partition_id", "msg_offset", "value", "reasons"))
 
 
 def load_records(records: DataFrame, raw: RawTable, quarantine: Quarantine | None, load_id: str,
@@ -133,8 +135,9 @@ def load_records(records: DataFrame, raw: RawTable, quarantine: Quarantine | Non
                  ingested_at: dt.datetime | None = None) -> LoadResult:
     """Load CSV records (from ``scan_records``) into ``raw``; refused ones go to ``quarantine``."""
     typed = type_records(records, profile, via_double)
-    result = _load(typed, CSV_ORDER, raw.read(exclude_load=load_id), raw, quarantine, load_id, ingested_at,
-                   ["file_name", "record_no", "reasons"])
+    payloads = encode_rows(records, keep=CSV_KEYS)
+    result = _load(typed, CSV_ORDER, raw, quarantine, load_id, ingested_at,
+                   lambda bad: bad.select(*CSV_KEYS, "reasons").join(payloads, list(CSV_KEYS)))
     result.counts["records"] = result.counts.pop("consumed", 0)
     return result
 
@@ -151,11 +154,41 @@ def load_mixed(records: DataFrame, messages: DataFrame, raw: RawTable, quarantin
     recs = type_records(records, profile).select(
         F.lit(0).alias("_source"), F.col("file_name").alias("_file"), F.col("record_no").alias("_pos"),
         F.lit(None).cast("timestamp_ntz").alias("_ts"), F.lit(None).cast("int").alias("_part"),
-        *FIELDS, "reasons")
+        *FIELDS, "reasons", F.lit(None).cast("string").alias("value"))
     msgs = type_messages(messages, profile, keep=MESSAGE_KEYS).select(
         F.lit(1).alias("_source"), F.lit(None).cast("string").alias("_file"), F.col("msg_offset").alias("_pos"),
         F.col("broker_ts").alias("_ts"), F.col("partition_id").alias("_part"),
-        *FIELDS, "reasons")
+        *FIELDS, "reasons", "value")
     order = ["_source", "_file", "_ts", "_part", "_pos"]
-    return _load(recs.unionByName(msgs), order, raw.read(exclude_load=load_id), raw, quarantine, load_id,
-                 ingested_at, ["_source", "_file", "_part", "_pos", "reasons"])
+    payloads = encode_rows(records, keep=CSV_KEYS).withColumnRenamed("value", "_record")
+
+    def refused(bad: DataFrame) -> DataFrame:
+        placed = bad.select(
+            F.col("_file").alias("file_name"), F.when(F.col("_source") == 0, F.col("_pos")).alias("record_no"),
+            F.col("_part").alias("partition_id"), F.when(F.col("_source") == 1, F.col("_pos")).alias("msg_offset"), "value", "reasons")
+        return placed.join(payloads, list(CSV_KEYS), "left").withColumn("value", F.coalesce("value", "_record"))
+
+    return _load(recs.unionByName(msgs), order, raw, quarantine, load_id, ingested_at, refused)
+
+
+def replay_quarantine(quarantine: Quarantine, raw: RawTable, profile: str | Profile = "A",
+                      ingested_at: dt.datetime | None = None) -> LoadResult:
+    """Try all quarantined records again under today's rules and load those that now pass.
+
+    Records are taken in the order of ``QUARANTINE_ORDER``. Accepted ones leave the
+    quarantine, duplicates too; the others stay as they are. The load is named after
+    the state of the quarantine, so a replay that stopped halfway is repeated without
+    doubling a row, and a second one appends nothing. ``appended`` also has the
+    record's quarantine ``id``.
+    """
+    load_id = f"replay-{quarantine.folders.newest():012d}"
+    held = quarantine.read().withColumnRenamed("reasons", "_noted")
+    order = list(QUARANTINE_ORDER)
+    typed = _computed_once(type_messages(held, profile, keep=(*order, "_noted")))
+    classified = checkpointed(_classify(typed, order, lambda keys: raw.stored_keys(keys, without_load=load_id)))
+    at = ingested_at or utc_now()
+    new = classified.where(F.col("status") == STORED)
+    raw.append(new.select(*FIELDS), load_id, at)
+    quarantine.keep_only(classified.where(F.col("status") == REJECTED).select(*order, "value", F.col("_noted").alias("reasons")))
+    row = status_counts(classified).first()
+    return LoadResult(new.select("id", *FIELDS, ntz_literal(at).alias("ingested_at")), row.asDict())

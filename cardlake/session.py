@@ -78,6 +78,34 @@ def file_names(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(hpath)} if fs.exists(hpath) else set()
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, read by the Spark driver."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in place as a whole: it is written beside its place and then renamed."""
+    fs, hpath = _fs(spark, path)
+    _, beside = _fs(spark, f"{path}.{uuid.uuid4().hex}.new")
+    stream = fs.create(beside, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(beside, hpath):
+        raise OSError(f"{path} could not be put in place")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder, lineage cut.
 

@@ -1,31 +1,43 @@
 """The raw transaction table: append-only, unique on ``trans_num``.
 
 A raw table is a set of read-only base locations (tables loaded earlier, for
-example by another system) plus one append location. Every load writes its
-rows under its own ``load_id`` folder, partitioned by event quarter, so:
+example by another system) plus one append location of listed folders
+(``sources.folders``). Every load writes one folder:
 
-* a retried or replayed load overwrites its own folder and never doubles rows;
-* a load can leave its own folder out when it checks which keys are stored;
-* quarter filters prune folders.
+* half-written loads never show, and a load that runs again replaces its own rows;
+* a load can leave its own rows out when it checks which keys are stored.
+
+``compact`` merges the small folders that many loads leave into files by event time, so
+that a quarter's rows are found from the files' statistics. It also keeps the keys
+of all settled rows in hash buckets, so that a small load compares its keys with the
+few buckets they can be in, and with the loads since, instead of the whole history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from cardlake.functions.quarters import quarter_label
-from cardlake.functions.times import ntz_literal
+from cardlake.functions.times import ntz_literal, utc_now
 from cardlake.schemas import RAW_COLUMNS, RAW_SCHEMA
-from cardlake.session import has_data_files
+from cardlake.session import folder_bytes
+from cardlake.sources.folders import ListedFolders, Part
 
+KEY = "trans_num"
 LOAD_COLUMN = "load_id"
-QUARTER_COLUMN = "event_quarter"
 LOADED_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField(LOAD_COLUMN, StringType())])
 
+BUCKET = "key_bucket"
+KEY_BUCKETS = 256
+KEY_SCHEMA = StructType([StructField(KEY, StringType()), StructField(LOAD_COLUMN, StringType()), StructField(BUCKET, IntegerType())])
+KEY_FOLDERS = 8  # beyond this many, all buckets are written anew
+
+COMPACT_BYTES = 256 << 20  # folders below this size are merged, into files of about this size
+
 
 def conform_raw(df: DataFrame) -> DataFrame:
     """The raw columns in table order and type; missing columns are NULL."""
@@ -38,75 +50,148 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def key_bucket(key: str = KEY) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
 class RawTable:
     def __init__(self, spark: SparkSession, location: str, base: tuple[str, ...] = ()):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.folders = ListedFolders(spark, location)
         self.base = tuple(base)
 
-    def _appended(self) -> DataFrame | None:
-        if not has_data_files(self.spark, self.location):
-            return None
-        return self.spark.read.schema(LOADED_SCHEMA).option("basePath", self.location).parquet(self.location)
-
-    def read(self, exclude_load: str | None = None, with_load_id: bool = False) -> DataFrame:
-        """All stored rows; ``exclude_load`` leaves one load's own folder out."""
-        parts = []
-        for path in self.base:
-            df = conform_raw(self.spark.read.parquet(path))
-            parts.append(df.withColumn(LOAD_COLUMN, F.lit(None).cast("string")) if with_load_id else df)
-        appended = self._appended()
-        if appended is not None:
-            if exclude_load is not None:
-                appended = appended.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
-            cols = [*RAW_COLUMNS, LOAD_COLUMN] if with_load_id else list(RAW_COLUMNS)
-            parts.append(appended.select(*cols))
+    def _read(self, parts: list[Part], schema: StructType = LOADED_SCHEMA) -> DataFrame:
         if not parts:
-            empty = self.spark.createDataFrame([], RAW_SCHEMA)
-            return empty.withColumn(LOAD_COLUMN, F.lit(None).cast("string")) if with_load_id else empty
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            return self.spark.createDataFrame([], schema)
+        return self.folders.read(parts, schema)
+
+    def _rows(self) -> list[Part]:
+        return [part for part in self.folders.parts() if part.kind == "rows"]
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        tables = [conform_raw(self.spark.read.parquet(path)) for path in self.base]
+        if not tables or self._rows():
+            tables.append(self.read_appended())
+        return reduce(DataFrame.unionByName, tables)
 
     def read_appended(self) -> DataFrame:
         """Only the rows loads appended at this location, base tables left out."""
-        appended = self._appended()
-        if appended is None:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return appended.select(*RAW_COLUMNS)
+        return self._read(self._rows()).select(*RAW_COLUMNS)
 
-    def load_path(self, load_id: str) -> str:
-        return f"{self.location}/{LOAD_COLUMN}={load_id}"
+    def read_load(self, load_id: str) -> DataFrame:
+        own = [part for part in self._rows() if load_id in part.loads]
+        return self._read(own).where(F.col(LOAD_COLUMN) == load_id).select(*RAW_COLUMNS)
 
-    def append(self, rows: DataFrame, load_id: str, ingested_at: dt.datetime) -> DataFrame:
+    def append(self, rows: DataFrame, load_id: str, ingested_at: dt.datetime | None) -> DataFrame:
         """Write ``rows`` as load ``load_id`` stamped ``ingested_at``; return them as stored.
 
-        Writing the same ``load_id`` again replaces that load's folder.
+        Without ``ingested_at`` the rows keep their own. A load that runs again
+        replaces its rows, unless the table was compacted since: those are final.
         """
-        stamped = conform_raw(rows.withColumn("ingested_at", ntz_literal(ingested_at)))
-        (stamped.withColumn(QUARTER_COLUMN, quarter_label("trans_date_trans_time"))
-         .write.mode("overwrite").partitionBy(QUARTER_COLUMN).parquet(self.load_path(load_id)))
+        parts = self.folders.parts()
+        if any(load_id in part.loads and (part.kind == "keys" or len(part.loads) > 1) for part in parts):
+            return self.read_load(load_id)
+        stamped = conform_raw(rows if ingested_at is None else rows.withColumn("ingested_at", ntz_literal(ingested_at)))
+        written = self.folders.write(stamped.withColumn(LOAD_COLUMN, F.lit(load_id)), (load_id,))
+        self.folders.publish([part for part in parts if part.kind != "rows" or part.loads != (load_id,)] + [written])
         return self.read_load(load_id)
 
-    def read_load(self, load_id: str) -> DataFrame:
-        path = self.load_path(load_id)
-        if not has_data_files(self.spark, path):
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    def stored_keys(self, keys: DataFrame, without_load: str | None = None) -> DataFrame:
+        """Stored rows' non-NULL keys (``trans_num``), at least all those that ``keys`` holds too.
+
+        Settled keys are read from the buckets of ``keys`` only, the loads since from
+        their own folders. ``without_load`` leaves one load's rows out.
+        """
+        parts = self.folders.parts()
+        settled = [part for part in parts if part.kind == "keys"]
+        known = {name for part in settled for name in part.loads}
+        since = [part for part in parts if part.kind == "rows" and not known.issuperset(part.loads)]
+        found = [self.spark.read.parquet(path).select(KEY, F.lit(None).cast("string").alias(LOAD_COLUMN)) for path in self.base if path not in known]
+        if since or not (found or settled):
+            found.append(self._read(since).select(KEY, LOAD_COLUMN))
+        if settled:
+            buckets = [row[0] for row in keys.select(key_bucket()).distinct().collect()]  # at most KEY_BUCKETS
+            found.append(self._read(settled, KEY_SCHEMA).where(F.col(BUCKET).isin(buckets)).select(KEY, LOAD_COLUMN))
+        rows = reduce(DataFrame.unionByName, found).where(F.col(KEY).isNotNull())
+        if without_load is not None:
+            rows = rows.where(~F.col(LOAD_COLUMN).eqNullSafe(F.lit(without_load)))
+        return rows.select(KEY)
+
+    def compact(self, target_bytes: int = COMPACT_BYTES) -> int:
+        """Merge small folders into files of about ``target_bytes`` and settle all keys; return how many folders were merged.
+
+        Afterwards the number of folders and files follows from the amount of data,
+        not from the number of loads. Rows stay as they are. Readers see the old
+        folders or the merged one, never both; a job that stops halfway changes nothing.
+        """
+        parts = self.folders.parts()
+        small = [part for part in parts if part.kind == "rows" and part.size < target_bytes]
+        if len(small) > 1:
+            files = max(1, -(-sum(part.size for part in small) // target_bytes))
+            order = ["trans_date_trans_time", KEY]
+            dealt = self._read(small).repartitionByRange(files, *order).sortWithinPartitions(*order)
+            merged = self.folders.write(dealt, tuple(load for part in small for load in part.loads))
+            parts = [part for part in parts if part not in small] + [merged]
+            self.folders.publish(parts)
+        self._settle_keys(parts)
+        return len(small) if len(small) > 1 else 0
+
+    def _settle_keys(self, parts: list[Part]) -> None:
+        """Put the keys that are in no bucket yet into buckets."""
+        settled = [part for part in parts if part.kind == "keys"]
+        if len(settled) >= KEY_FOLDERS:
+            parts, settled = [part for part in parts if part.kind != "keys"], []
+        known = {name for part in settled for name in part.loads}
+        since = [part for part in parts if part.kind == "rows" and not known.issuperset(part.loads)]
+        base = [path for path in self.base if path not in known]
+        if not since and not base:
+            return
+        keys = [self.spark.read.parquet(path).select(KEY, F.lit(None).cast("string").alias(LOAD_COLUMN)) for path in base]
+        keys.append(self._read(since).where(~F.col(LOAD_COLUMN).isin(*known)).select(KEY, LOAD_COLUMN))
+        rows = reduce(DataFrame.unionByName, keys).where(F.col(KEY).isNotNull()).withColumn(BUCKET, key_bucket())
+        names = tuple(base) + tuple(load for part in since for load in part.loads if load not in known)
+        size = sum(part.size for part in since) + sum(folder_bytes(self.spark, path) for path in base)
+        dealt = rows.repartitionByRange(max(1, size // COMPACT_BYTES), BUCKET, KEY).sortWithinPartitions(BUCKET)
+        written = self.folders.write(dealt, names, BUCKET, "keys")
+        self.folders.publish(parts + [written])
+
+
+QUARANTINE_SCHEMA = StructType([
+    StructField("id", LongType()),  # numbers the records that were taken over from another quarantine
+    StructField(LOAD_COLUMN, StringType()),
+    StructField("quarantined_at", TimestampNTZType()),
+    StructField("file_name", StringType()),
+    StructField("record_no", LongType()),
+    StructField("partition_id", IntegerType()),
+    StructField("msg_offset", LongType()),
+    StructField("value", StringType()),
+    StructField("reasons", ArrayType(StringType())),
+])
+QUARANTINE_ORDER = ("id", "quarantined_at", LOAD_COLUMN, "file_name", "record_no", "partition_id", "msg_offset")
 
 
 class Quarantine:
-    """Refused input with its reasons, one folder per load, replaced on replay."""
+    """Refused input as message payloads, with its place in the source and the reasons."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-
-    def write(self, rejects: DataFrame, load_id: str) -> None:
-        rejects.write.mode("overwrite").parquet(f"{self.location}/{LOAD_COLUMN}={load_id}")
+        self.folders = ListedFolders(spark, location)
+
+    def write(self, rejects: DataFrame, load_id: str, quarantined_at: dt.datetime | None = None) -> None:
+        """Add a load's refused rows; those of an earlier attempt are replaced. Columns that ``rejects`` lacks are NULL."""
+        given = {LOAD_COLUMN: F.lit(load_id), "quarantined_at": ntz_literal(quarantined_at or utc_now())}
+        given |= {name: F.col(name) for name in rejects.columns}
+        rows = rejects.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in QUARANTINE_SCHEMA.fields])
+        others = [part for part in self.folders.parts() if part.loads != (load_id,)]
+        self.folders.publish(others + [self.folders.write(rows, (load_id,))])
+
+    def read(self) -> DataFrame:
+        parts = self.folders.parts()
+        if not parts:
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return self.folders.read(parts, QUARANTINE_SCHEMA)
 
-    def read(self) -> DataFrame | None:
-        if not has_data_files(self.spark, self.location):
-            return None
-        return self.spark.read.option("basePath", self.location).parquet(self.location)
+    def keep_only(self, rows: DataFrame) -> None:
+        """Replace all that is held by ``rows``, in one step."""
+        self.folders.publish([self.folders.write(rows.select(*QUARANTINE_SCHEMA.names), ("kept",))])

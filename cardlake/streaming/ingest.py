@@ -17,12 +17,11 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.operators.coerce import Profile
 from cardlake.plans.ingest import load_messages, load_records
-from cardlake.sources.csv_drops import lines_of_files, scan_records
+from cardlake.sources.csv_drops import numbered_lines, scan_records, scanned_lines
 from cardlake.sources.raw_table import Quarantine, RawTable
 
 
@@ -80,23 +79,23 @@ def ingest_topic(messages: DataFrame, raw: RawTable, quarantine: Quarantine, che
 
 
 def drop_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """CSV drop files landing under ``path`` (a folder or glob), one row per whole file."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """CSV drop files landing under ``path`` (a folder or glob), as lines; files of one batch are read together."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return scanned_lines(reader, path)
 
 
 def ingest_drop_folder(files: DataFrame, raw: RawTable, quarantine: Quarantine, checkpoint: str,
                        name: str = "drops", profile: str | Profile = "A",
                        reports: str | None = None, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
-    """Start loading whole CSV files from ``drop_file_stream`` into ``raw``; processed files are skipped on restart."""
+    """Start loading CSV files from ``drop_file_stream`` into ``raw``; processed files are skipped on restart."""
     load_ids = _load_ids(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = load_ids(batch.sparkSession, batch_id)
-        records = scan_records(lines_of_files(batch))
+        records = scan_records(numbered_lines(batch))
         result = load_records(records, raw, quarantine, load_id, profile)
         _report(reports, batch.sparkSession, load_id, result.counts)
 

@@ -79,6 +79,8 @@ def test_a_half_written_run_is_replaced(spark, tmp_path):
     ('{"amt":12345678901234567890.5,"zip":7}', True, "12345678901234567890.5"), ('{"trans_num":"a"}}', False, None),
     ('{"trans_num":"a"} x}', False, None), ("{'amt':'1'}", False, None), ('{"amt":"1"},{"amt":"2"}', False, None), ("{}", True, None),
     ("[1]", False, None), ("null", False, None), ("1", False, None), ('"x"', False, None), ("", False, None), (None, False, None),
+    ('{"amt":NaN}', False, None), ('{"amt":-Infinity}', False, None), ('{"x":{"amt":2.50,"y":[{"]":3}]},"amt":1.50}', True, "1.50"),
+    ('{"amt": 12345678901234567890123.10,"x":[1,{"a":"}"}],"zip":1.0}', True, "12345678901234567890123.10"), ('{"amt":[[[["deep"]]]],"zip":1}', True, '[[[["deep"]]]]'),
     ('{"street":"a \\": 5, b","amt":-2e5}', True, "-2e5"), ('{"amt":true}', True, "true"), ('{"amt":"1"', False, None),
 ])
 def test_payloads_are_one_json_object(spark, value, parsed, amt):

@@ -3,13 +3,14 @@
 Messages are invented for these tests and land as Parquet files in a folder.
 """
 
+import csv
 import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from cardlake.schemas import MESSAGE_SCHEMA
-from cardlake.sources.csv_drops import lines_of_files
+from cardlake.sources.csv_drops import read_drop_files, scan_records
 from cardlake.sources.messages import message_stream
 from cardlake.sources.raw_table import Quarantine, RawTable
 from cardlake.streaming.ingest import drop_file_stream, ingest_drop_folder, ingest_topic
@@ -81,7 +82,23 @@ def test_drop_folder_stream(spark, tmp_path):
     assert raw.read_appended().count() == 3
 
 
-def test_lines_of_files(spark):
-    files = spark.createDataFrame([("f", "a,b\r\n1,2\n3,4\n"), ("g", "")], "file_name string, value string")
-    got = [(r.file_name, r.line_no, r.line) for r in lines_of_files(files).orderBy("file_name", "line_no").collect()]
-    assert got == [("f", 1, "a,b"), ("f", 2, "1,2"), ("f", 3, "3,4")]
+def test_lines_of_drop_files(spark, tmp_path):
+    (tmp_path / "f").write_bytes(b"a,b\r\n1,2\n\n3,\r4\n")
+    (tmp_path / "g").write_bytes(b"")
+    got = [(r.file_name[-2:], r.line) for r in read_drop_files(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()]
+    assert got == [("/f", "a,b"), ("/f", "1,2"), ("/f", ""), ("/f", "3,\r4")]
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [["trans_num", "street"]] + [[f"k{i}", "x" * (i % 90) + ("\n\"," * (i % 5))] for i in range(20_000)]
+    with open(tmp_path / "big.csv", "w", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1 << 17)
+    try:
+        lines = read_drop_files(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 4
+        got = {r.record_no: [r.trans_num, r.street] for r in scan_records(lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {i + 1: row for i, row in enumerate(rows) if i}
