@@ -60,12 +60,16 @@ def write_archives(
     """Write one record per page and return the (archive) paths, each one gzip stream.
 
     A page listed in ``revisits`` becomes a revisit record without payload. A
-    NULL html is an empty payload; a NULL url gives a record without target.
+    NULL html is an empty payload; a NULL url gives a record without target, a
+    NULL id one whose name has no number.
     """
     folder = work_dir(pages.sparkSession, "warc-streams")
+    # Numbers travel as text: pandas would turn a column of them with NULLs into floats.
     records = pages.select(
         pages[id_column].alias("page_id"), pages[url_column].cast("string").alias("url"), text_or_empty(pages, html_column).alias("html")
-    ).join(shipped_if_small(revisits), "page_id", "left")
+    ).join(shipped_if_small(revisits), "page_id", "left").select(
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", F.col("refers_to").cast("string")
+    )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path, packer = f"{folder}/{uuid.uuid4().hex}.warc.gz", zlib.compressobj(LEVEL, wbits=31)
@@ -74,7 +78,7 @@ def write_archives(
         with store.open_output_stream(name, compression=None) as out:
             for batch in batches:
                 for page_id, url, html, refers_to in batch[["page_id", "url", "html", "refers_to"]].itertuples(index=False):
-                    out.write(packer.compress(page_record(page_id, url, html.encode(), None if pd.isna(refers_to) else int(refers_to), date)))
+                    out.write(packer.compress(page_record(page_id, url, html.encode(), refers_to, date)))
             out.write(packer.flush())
         yield pd.DataFrame({"archive": [path]})
 
@@ -128,7 +132,7 @@ def read_archives(indexes: DataFrame) -> DataFrame:
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "target_uri", "payload_bytes", "payload_digest", "payload"])
-    return frame.astype({"refers_to": "Int64"})
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def _file(path: str) -> tuple[fs.FileSystem, str]:
@@ -136,7 +140,7 @@ def _file(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def page_record(page_id: int | str, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
     """A WARC/1.1 response record, or a revisit record that keeps the HTTP headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
@@ -165,7 +169,8 @@ def _parsed(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = _fields(head)
     http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    number = lambda name: fields.get(name, "").strip("<>").rpartition(":")[2]
+    page = lambda name: int(number(name)) if number(name) else None
     digest = fields["warc-payload-digest"].removeprefix("sha256:")
     if fields["warc-type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"record {fields['warc-record-id']} does not match its digest")

@@ -225,12 +225,12 @@ def test_languages_and_spans(spark):
         return " ".join(words[i % len(words) :] + words[: i % len(words)])
 
     rows_ = [(i, shuffled(ENGLISH if i % 2 else GERMAN, i), "en" if i % 2 else "de") for i in range(40)]
-    rows_ += [(40, None, "en"), (41, "12 !", "de"), (42, ENGLISH, None)]
+    rows_ += [(40, None, "en"), (41, "12 !", "de"), (42, ENGLISH, None), (43, "½ ② Ⅷ", "en")]
     docs = spark.createDataFrame(rows_, "doc_id long, text string, lang string")
     model = language.fit(docs)
     found = rows(language.identify_languages(docs, model))
     assert all(found[i]["lang_pred"] == ("en" if i % 2 else "de") for i in range(40))
-    assert found[42]["lang_pred"] == "en" and [found[i]["lang_pred"] for i in (40, 41)] == ["und", "und"]
+    assert found[42]["lang_pred"] == "en" and [found[i]["lang_pred"] for i in (40, 41, 43)] == ["und"] * 3
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert language.spans(model, f"{ENGLISH}. {GERMAN}") == [(0, len(ENGLISH), "en"), (len(ENGLISH) + 2, len(ENGLISH) + 2 + len(GERMAN), "de")]
 

@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from cardlake.llm.vector_search import quantized, top_k
@@ -23,7 +24,7 @@ def test_top_k_equals_all_scores(spark, blocks, monkeypatch):
     frame = quantized(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>"))
     ints = {row["vec_id"]: row["vector"] for row in frame.collect()}
     assert set(ints) == {i for i, _ in vectors}
-    assert all(v == math.floor(64 * x) for row in frame.limit(0).collect() for v, x in row)
+    assert all(ints[i] == [math.floor(64 * float(np.float32(x))) for x in vector] for i, vector in vectors)
     expected = []
     for query in (i for i in ints if i % 20 == 0):
         scores = sorted((-sum(a * b for a, b in zip(ints[query], ints[i])), i) for i in ints if i != query)
@@ -39,16 +40,16 @@ def test_few_or_no_candidates(spark):
 
 
 def test_archives_return_every_page(spark):
-    long_page = "<p>é漢 " * 60
-    pages = [(5, "http://a/ü b", long_page), (3, None, long_page), (9, "http://c", long_page), (7, "x\r\ny", "short"), (8, "x", "short"), (1, "e", None), (2, "\n", "\r\n\r\n" * 40)]
+    long_page, copies = "<p>é漢 " * 60, (5, 9, 2**60 + 1)
+    pages = [(5, "http://a/ü b", long_page), (3, None, long_page), (9, "http://c", long_page), (7, "x\r\ny", "short"), (8, "x", "short"), (1, "e", None), (2, "\n", "\r\n\r\n" * 40), (None, "n", long_page), (2**60 + 1, "l", long_page)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     found = {r["page_id"]: r for r in read_archives(normalise_archives(write_archives(frame, mark_revisits(frame)))).collect()}
     assert len(found) == len(pages)
     for page_id, _, html in pages:
         payload, row = (html or "").encode(), found[page_id]
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())
-        assert (row["record_type"], row["refers_to"]) == (("revisit", 3) if page_id in (5, 9) else ("response", None))
-        assert bytes(row["payload"]) == (b"" if page_id in (5, 9) else payload)
+        assert (row["record_type"], row["refers_to"]) == (("revisit", 3) if page_id in copies else ("response", None))
+        assert bytes(row["payload"]) == (b"" if page_id in copies else payload)
     none = frame.limit(0)
     assert read_archives(normalise_archives(write_archives(none, mark_revisits(none)))).count() == 0
 
