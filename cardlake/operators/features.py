@@ -53,6 +53,23 @@ def card_txn_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("cc_num").agg(F.count(F.lit(1)).alias("card_txn_count"))
 
 
+def card_last_day_activity(raw: DataFrame) -> DataFrame:
+    """``id``, ``txns_last_day``, ``amt_last_day``: the card's uses in the 24 hours before each transaction.
+
+    Uses at the same instant do not count. NULL card numbers form one card. A
+    transaction without event time has NULL in both and counts for no other.
+    """
+    time = F.col("trans_date_trans_time")
+    uses = raw.where(time.isNotNull()).select("id", "cc_num", "trans_date_trans_time", "amt")
+    # A card's uses are cut into days, so a hot card is spread over tasks; each use is also seen by the day after its own.
+    seen = uses.select("*", F.posexplode(F.array(F.to_date(time), F.date_add(F.to_date(time), 1))).alias("later", "day"))
+    before = """OVER (PARTITION BY cc_num, day ORDER BY trans_date_trans_time
+        RANGE BETWEEN INTERVAL '86400' SECOND PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"""
+    active = seen.select("id", "later", F.expr(f"count(*) {before}").alias("txns_last_day"), F.expr(f"sum(amt) {before}").alias("amt_last_day"))
+    timeless = raw.where(time.isNull()).select("id", F.lit(None).cast("bigint"), F.lit(None).cast("decimal(22,2)"))
+    return active.where("later = 0").drop("later").union(timeless)
+
+
 def avg_card_velocity(raw: DataFrame) -> DataFrame:
     """One row: rows per distinct card (NULL one card), to 2 places; no row on empty input."""
     per_card = card_txn_counts(raw)

@@ -61,6 +61,11 @@ def card_txn_counts(spark: SparkSession, root: str) -> DataFrame:
     return features.card_txn_counts(_raw(spark, root))
 
 
+def card_last_day_activity(spark: SparkSession, root: str) -> DataFrame:
+    """How often and for how much each card was used in the day before each transaction."""
+    return features.card_last_day_activity(_raw(spark, root))
+
+
 def avg_card_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Average stored transactions per card, one figure for the table."""
     return features.avg_card_velocity(_raw(spark, root))
