@@ -13,21 +13,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import half_away_div, rounded_ratio, scaled_decimal
-from cardlake.functions.quarters import in_quarter, quarter_label
+from cardlake.functions.quarters import in_quarter, quarter_bounds, quarter_label
 from cardlake.functions.times import ntz_literal
 from cardlake.schemas import QUARTER_SNAPSHOT_COLUMNS, STATE_SNAPSHOT_COLUMNS
 
 MEAN_AMOUNT_LIMIT = 10 ** 6  # a variant A mean at or above this does not fit decimal(10,4)
 
 
-def mean_amount(amt: str = "amt") -> Column:
-    """Mean of the non-NULL amounts, rounded half away from zero to 6 places and then to 4."""
-    cents = (F.sum(amt) * 100).cast("decimal(38,0)")
-    n = F.count(amt)
+def mean_amount(total: Column, n: Column) -> Column:
+    """Mean of ``n`` amounts with the sum ``total``, rounded half away from zero to 6 places and then to 4."""
+    cents = (total * 100).cast("decimal(38,0)")
     micro = half_away_div(cents * 10_000, n)        # mean in 10^-6 units
     return scaled_decimal(half_away_div(micro, F.lit(100)), 4, 20)
 
@@ -39,7 +38,7 @@ def _bounded(value: Column, limit: int, what: str) -> Column:
 
 def category_state_features(raw: DataFrame) -> DataFrame:
     """Variant A measures per (category, state); NULL keys form their own groups."""
-    avg_amt = _bounded(mean_amount(), MEAN_AMOUNT_LIMIT, "avg_amt").cast("decimal(10,4)")
+    avg_amt = _bounded(mean_amount(F.sum("amt"), F.count("amt")), MEAN_AMOUNT_LIMIT, "avg_amt").cast("decimal(10,4)")
     return raw.groupBy("category", "state").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         avg_amt.alias("avg_amt"),
@@ -48,6 +47,40 @@ def category_state_features(raw: DataFrame) -> DataFrame:
     ).select("category", "state", "total_transactions", "avg_amt", "fraud_count", "fraud_rate")
 
 
+def state_feature_history(raw: DataFrame, until: dt.datetime | str) -> DataFrame:
+    """Variant A features as each quarterly run up to ``until`` would have found them.
+
+    A run takes place at the first instant of each quarter and knows the rows with an
+    earlier ``ingested_at``. The raw table is summed up once per quarter of loading; these
+    few sums then count in every later run, so the work does not grow with the number of runs.
+    """
+    loaded = raw.where(F.col("ingested_at") < ntz_literal(until))
+    sums = loaded.groupBy(quarter_label("ingested_at").alias("loaded_in"), "category", "state").agg(
+        F.count("*").alias("n"), F.sum("amt").alias("amt"), F.count("amt").alias("n_amt"),
+        F.sum("is_fraud").alias("fraud"), F.count("is_fraud").alias("n_fraud"))
+    first_use = loaded.groupBy("cc_num").agg(F.min("ingested_at").alias("first"))
+    new_cards = first_use.groupBy(quarter_label("first").alias("loaded_in")).agg(F.count("*").alias("cards"))
+    cards = _in_later_runs(new_cards, until).groupBy("batch_run_ts").agg(F.sum("cards").alias("cards"))
+    features = _in_later_runs(sums, until).groupBy("batch_run_ts", "category", "state").agg(
+        F.sum("n").alias("total_transactions"),
+        _bounded(mean_amount(F.sum("amt"), F.sum("n_amt")), MEAN_AMOUNT_LIMIT, "avg_amt").cast("decimal(10,4)").alias("avg_amt"),
+        F.sum("fraud").cast("bigint").alias("fraud_count"),
+        rounded_ratio(F.sum("fraud"), F.sum("n_fraud"), 4, 6).alias("fraud_rate"))
+    in_run = F.sum("total_transactions").over(Window.partitionBy("batch_run_ts"))
+    # One row per quarter of history, so the broadcast stays small.
+    return features.join(F.broadcast(cards), "batch_run_ts").withColumns({
+        "avg_velocity_per_card": rounded_ratio(in_run, F.col("cards"), 2, 8),
+        "quarter_label": quarter_label("batch_run_ts"),
+    }).select(*STATE_SNAPSHOT_COLUMNS)
+
+
+def _in_later_runs(sums: DataFrame, until: dt.datetime | str) -> DataFrame:
+    """``sums`` once for each first instant of a quarter (``batch_run_ts``) after ``loaded_in``."""
+    bounded = sums.withColumn("next", quarter_bounds("loaded_in")["next_quarter_start"]).where(F.col("next") <= ntz_literal(until))
+    runs = F.sequence("next", ntz_literal(until), F.expr("INTERVAL '3' MONTH"))
+    return bounded.withColumn("batch_run_ts", F.explode(runs)).drop("next", "loaded_in")
+
+
 def card_txn_counts(raw: DataFrame) -> DataFrame:
     """Rows per card number; NULL card numbers form one card."""
     return raw.groupBy("cc_num").agg(F.count(F.lit(1)).alias("card_txn_count"))
@@ -115,7 +148,7 @@ def _quarter_measures() -> list[Column]:
     fraud = F.sum("is_fraud")
     total = F.count(F.lit(1))
     return [
-        mean_amount().cast("decimal(12,4)").alias("avg_amt"),
+        mean_amount(F.sum("amt"), F.count("amt")).cast("decimal(12,4)").alias("avg_amt"),
         total.alias("total_transactions"),
         fraud.cast("bigint").alias("fraud_count"),
         rounded_ratio(fraud, total, 6, 8).alias("fraud_rate"),

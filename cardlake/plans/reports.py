@@ -23,7 +23,7 @@ from cardlake.operators.encode import encode_rows, records_to_messages
 from cardlake.operators.validate import reason_counts, reasons_by_load, rejected, type_messages
 from cardlake.plans import ingest
 from cardlake.plans.warehouse import CSV_LINES, MESSAGES, QUARANTINED, QUARTER_STORE, RAW_TABLE, STATE_STORE, read_table
-from cardlake.schemas import FIELDS, RAW_COLUMNS
+from cardlake.schemas import FIELDS, LOOKUP_COLUMNS, RAW_COLUMNS
 from cardlake.sources.csv_drops import read_drop_lines, scan_records
 from cardlake.plans.warehouse import table_path
 from cardlake.sources.messages import read_messages
@@ -86,6 +86,13 @@ def stamp_state_snapshot(spark: SparkSession, root: str, run_ts: dt.datetime = E
     return features.stamp_state_snapshot(features.state_features_with_velocity(_raw(spark, root)), run_ts)
 
 
+def state_snapshot_history(spark: SparkSession, root: str, until: dt.datetime = EXAMPLE_RUN_TS) -> DataFrame:
+    """The variant A rows of each past quarterly run that the store lacks, from the rows known at the time."""
+    known = read_table(spark, root, STATE_STORE).select("batch_run_ts").distinct()
+    history = features.state_feature_history(_raw(spark, root), until)
+    return history.join(known, "batch_run_ts", "left_anti").select(*LOOKUP_COLUMNS)
+
+
 def feature_run_row_counts(spark: SparkSession, root: str, quarter: str = EXAMPLE_QUARTER) -> DataFrame:
     """Rows loaded, rows in the quarter and rows each variant writes."""
     return features.feature_run_row_counts(_raw(spark, root), quarter)

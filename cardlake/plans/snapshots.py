@@ -3,7 +3,8 @@
 Variant A (``run_state_snapshot``): check the raw table is not empty, compute
 features per category and state over all history with the table-wide card
 velocity, label them with the run's quarter, append them to the A store, then
-check the store holds rows from the last day.
+check the store holds rows from the last day. ``run_state_history`` fills in the
+runs that past quarters lack, from the rows known at the time.
 
 Variant B (``run_quarter_snapshot``): features per category over one named
 quarter, appended to the B store; ``run_quarter_backfill`` does every quarter
@@ -27,7 +28,7 @@ from cardlake.functions.times import ntz_literal, utc_now
 from cardlake.operators.checks import check_fresh, check_not_empty, enforce, FRESHNESS_WINDOW
 from cardlake.operators.features import (
     category_quarter_backfill, category_quarter_features, stamp_quarter_snapshot,
-    stamp_state_snapshot, state_features_with_velocity,
+    stamp_state_snapshot, state_feature_history, state_features_with_velocity,
 )
 from cardlake.sources.snapshot_store import SnapshotStore
 
@@ -52,6 +53,12 @@ def run_state_snapshot(raw: DataFrame, store: SnapshotStore, run_ts: dt.datetime
     return JobResult(appended, {"loaded": loaded, "written": written})
 
 
+def run_state_history(raw: DataFrame, store: SnapshotStore, until: dt.datetime | str) -> JobResult:
+    """Variant A snapshots of the past: one for each quarter's first instant up to ``until`` that the store lacks."""
+    appended = store.append_runs(state_feature_history(raw, until))
+    return JobResult(appended, {"written": appended.count()})
+
+
 def run_quarter_snapshot(raw: DataFrame, store: SnapshotStore, quarter: str, run_ts: dt.datetime | str,
                          created_at: dt.datetime | None = None) -> JobResult:
     """Variant B job for one quarter; a malformed quarter raises before anything is written."""

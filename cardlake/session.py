@@ -49,23 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one file that Spark would read.
-
-    Files in hidden folders are what a write left behind when it died.
-    """
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return False
-    root = fs.makeQualified(hpath).toString()
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        names = files.next().getPath().toString()[len(root):].strip("/").split("/")
-        if not any(name.startswith(("_", ".")) for name in names):
-            return True
-    return False
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     fs, hpath = _fs(spark, path)
@@ -78,6 +61,12 @@ def file_names(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(hpath)} if fs.exists(hpath) else set()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order of name."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     fs, hpath = _fs(spark, path)
     return int(fs.getContentSummary(hpath).getLength())

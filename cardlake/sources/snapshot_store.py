@@ -2,21 +2,24 @@
 
 Each run writes its own folder ``run_id=<instant>``, partitioned by quarter
 label, so a retried run replaces a half-written attempt, a repeated run instant
-adds nothing, and lookups by quarter prune folders. Earlier stores (plain
+adds nothing, and lookups by quarter prune folders. A run marks each label once
+its rows are in place; readers see marked labels only. Earlier stores (plain
 Parquet tables) can be attached read-only as base locations.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.functions.times import as_naive, ntz_literal
+from cardlake.operators.lookup import latest_run
 from cardlake.schemas import QUARTER_SNAPSHOT_SCHEMA, STATE_SNAPSHOT_SCHEMA
-from cardlake.session import file_names, has_data_files, write_marker
+from cardlake.session import checkpointed, file_names, matching_paths, write_marker
 
 RUN_COLUMN = "run_id"
 MARKERS = "_finished"  # a hidden folder with one empty file per finished label
@@ -50,19 +53,30 @@ class SnapshotStore:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _stored(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", path).parquet(path)
+    def _stored(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self._conform(self.spark.read.schema(self.schema).option("basePath", self.location).parquet(*folders))
+
+    def _finished(self, run: str = "*") -> list[str]:
+        """The folders (run, then label) that were written completely, oldest run first."""
+        marked = {tuple(path.split("/")[-3::2]) for path in matching_paths(self.spark, f"{self.location}/{RUN_COLUMN}={run}/{MARKERS}/*")}
+        folders = matching_paths(self.spark, f"{self.location}/{RUN_COLUMN}={run}/{self.label_col}=*")
+        return [path for path in folders if (path.split("/")[-2], path.rpartition("=")[2]) in marked]
+
+    def _base(self) -> list[DataFrame]:
+        return [self._conform(self.spark.read.parquet(path)) for path in self.base]
 
     def read(self) -> DataFrame:
-        parts = [self._conform(self.spark.read.parquet(p)) for p in self.base]
-        if has_data_files(self.spark, self.location):
-            parts.append(self._conform(self._stored(self.location)))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """The rows of all finished runs."""
+        return reduce(DataFrame.unionByName, [*self._base(), self._stored(self._finished())])
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest run. Among this location's runs the folder names tell it, so older ones are not read."""
+        finished = self._finished()
+        newest = [path for path in finished if path.split("/")[-2] == finished[-1].split("/")[-2]]
+        rows = reduce(DataFrame.unionByName, [*self._base(), self._stored(newest)])
+        return latest_run(rows, self.run_col) if self.base else rows
 
     def run_path(self, run_ts: dt.datetime | str) -> str:
         return f"{self.location}/{RUN_COLUMN}={run_token(run_ts)}"
@@ -92,15 +106,26 @@ class SnapshotStore:
         (missing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.label_col)
          .parquet(self.run_path(run_ts)))
-        written = self.read_run(run_ts)
+        written = self._stored(matching_paths(self.spark, f"{self.run_path(run_ts)}/{self.label_col}=*"))
         new = {row[0] for row in written.select(self.label_col).distinct().collect()} - finished
         for name in sorted(new | ({label} if label else set())):
             write_marker(self.spark, f"{self.run_path(run_ts)}/{MARKERS}/{name}")
         return written.where(F.col(self.label_col).isin(*new))
 
+    def append_runs(self, rows: DataFrame) -> DataFrame:
+        """Append many runs in one write, each under its own instant; return what was appended.
+
+        Instants that the store holds already are left alone. ``rows`` are small: features, not transactions.
+        """
+        missing = checkpointed(self._conform(rows).join(self.read().select(self.run_col).distinct(), self.run_col, "left_anti"))
+        token = F.date_format(self.run_col, "yyyyMMdd'T'HHmmssSSSSSS")
+        (missing.select(*self.columns, token.alias(RUN_COLUMN)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RUN_COLUMN, self.label_col).parquet(self.location))
+        for run_id, label in missing.select(token, self.label_col).distinct().collect():
+            write_marker(self.spark, f"{self.location}/{RUN_COLUMN}={run_id}/{MARKERS}/{label}")
+        return missing.select(*self.columns)
+
     def read_run(self, run_ts: dt.datetime | str, label: str | None = None) -> DataFrame:
-        path = self.run_path(run_ts)
-        if not has_data_files(self.spark, path):
-            return self.spark.createDataFrame([], self.schema)
-        rows = self._conform(self._stored(path))
+        """The finished rows of one run, of one label or of all."""
+        rows = self._stored(self._finished(run_token(run_ts)))
         return rows if label is None else rows.where(F.col(self.label_col) == F.lit(label))

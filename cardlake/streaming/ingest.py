@@ -25,7 +25,7 @@ from cardlake.sources.csv_drops import numbered_lines, scan_records, scanned_lin
 from cardlake.sources.raw_table import Quarantine, RawTable
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
+def start_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
@@ -35,7 +35,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _load_ids(name: str, checkpoint: str) -> Callable[[SparkSession, int], str]:
+def load_ids(name: str, checkpoint: str) -> Callable[[SparkSession, int], str]:
     """Names the load of each batch.
 
     Batch numbers start again with a new checkpoint, so the query id that Spark
@@ -68,14 +68,14 @@ def ingest_topic(messages: DataFrame, raw: RawTable, quarantine: Quarantine, che
     ``reports`` optionally receives one row of load counts per batch (consumed,
     rejected, already_stored, repeated_in_load, stored).
     """
-    load_ids = _load_ids(name, checkpoint)
+    name_of = load_ids(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = load_ids(batch.sparkSession, batch_id)
+        load_id = name_of(batch.sparkSession, batch_id)
         result = load_messages(batch, raw, quarantine, load_id, profile, via_double)
         _report(reports, batch.sparkSession, load_id, result.counts)
 
-    return _start(messages, handle, checkpoint, available_now, processing_time)
+    return start_stream(messages, handle, checkpoint, available_now, processing_time)
 
 
 def drop_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,12 +91,12 @@ def ingest_drop_folder(files: DataFrame, raw: RawTable, quarantine: Quarantine,
                        reports: str | None = None, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start loading CSV files from ``drop_file_stream`` into ``raw``; processed files are skipped on restart."""
-    load_ids = _load_ids(name, checkpoint)
+    name_of = load_ids(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = load_ids(batch.sparkSession, batch_id)
+        load_id = name_of(batch.sparkSession, batch_id)
         records = scan_records(numbered_lines(batch))
         result = load_records(records, raw, quarantine, load_id, profile)
         _report(reports, batch.sparkSession, load_id, result.counts)
 
-    return _start(files, handle, checkpoint, available_now, processing_time)
+    return start_stream(files, handle, checkpoint, available_now, processing_time)
