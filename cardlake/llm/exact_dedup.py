@@ -1,15 +1,14 @@
 """Find texts that are equal but for white space, with an extendible-hash index.
 
-The index holds one entry per distinct text: its 64-bit key, the SHA-256 bytes
-of the text without white space, the row that stays and the number of rows. It
-lies in files of the shared folder, sorted by bucket and key. A bucket is the
-set of keys with the same leading bits; a bucket with too many entries is split
-by one more bit, and the directory doubles when the deepest bucket is split.
-Each task owns a range of buckets. Entries whose keys collide form a chain and
-are told apart by their SHA-256 bytes, so texts themselves are never shuffled.
-
-Copies are combined before any shuffle, so a group that holds a large share of
-all rows is one entry per task.
+The directory maps the leading bits of a text's 64-bit key to a bucket. A bucket with
+too many keys is split by one more bit, and the directory doubles when the deepest
+bucket is split. Every row finds its bucket in the directory. Each task owns a range of
+buckets and keys, settles which row stays for each text, and writes its part of the
+index to the shared folder. Texts whose keys collide form a chain and are told apart by
+their SHA-256 bytes, so texts themselves are never shuffled.
+
+Copies are combined in parts before they reach the owner of their bucket, so a group
+that holds a large share of all rows arrives as at most ``PARTS`` rows.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.common import SPACE_CLASS, stored, text_or_empty
 
 DIRECTORY_BITS = 16
+PARTS = 64
 
 
 def exact_dedup(
@@ -38,37 +38,39 @@ def exact_dedup(
             docs[id_column].alias("doc_id"),
             F.char_length(text).alias("n_chars"),
             F.sha2(F.regexp_replace(text, f"[{SPACE_CLASS}]+", ""), 256).alias("text_sha256"),
-        ),
+        ).withColumn("key", F.xxhash64("text_sha256")),
         "dedup-rows",
     )
-    index = build_index(rows, bucket_entries)
-    found = rows.withColumn("key", F.xxhash64("text_sha256")).join(index, ["key", "text_sha256"])
+    placed = in_buckets(rows, bucket_entries)
+    same_bytes = F.filter("chain", lambda entry: entry["text_sha256"] == F.col("text_sha256"))[0]
+    found = placed.join(build_index(placed), ["bucket", "key"]).withColumn("entry", same_bytes)
     return found.select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "entry.keep_id", "entry.group_size", F.col("doc_id").eqNullSafe(F.col("entry.keep_id")).alias("kept"), "text_sha256"
     )
 
 
-def build_index(rows: DataFrame, bucket_entries: int) -> DataFrame:
-    """The stored index over ``rows`` (doc_id, n_chars, text_sha256): one entry per distinct text."""
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id")))
-    entries = stored(
-        rows.groupBy(F.xxhash64("text_sha256").alias("key"), "text_sha256").agg(
-            best["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
-        ),
-        "dedup-entries",
-    )
+def in_buckets(rows: DataFrame, bucket_entries: int) -> DataFrame:
+    """``rows`` with the ``bucket`` that the directory gives for their ``key``."""
     cell = _leading_bits(F.col("key"), F.lit(DIRECTORY_BITS))
-    directory = _directory(entries.groupBy(cell.alias("cell")).count(), bucket_entries)
-    placed = entries.withColumn("cell", cell).join(F.broadcast(directory), "cell")
+    # Estimated counts do: they only decide how far buckets are split.
+    keys = rows.groupBy(cell.alias("cell")).agg(F.approx_count_distinct("key", 0.1).alias("count"))
     spare = F.lit(DIRECTORY_BITS) - F.col("depth")
-    bucket = F.call_function("shiftleft", _prefix(), spare)
-    return stored(
-        placed.withColumn("bucket", bucket)
-        .repartitionByRange("bucket", "key")
-        .sortWithinPartitions("bucket", "key")
-        .select("bucket", "depth", "key", "text_sha256", "keep_id", "group_size"),
-        "dedup-index",
-    ).drop("bucket", "depth")
+    directory = _directory(keys, bucket_entries).select("cell", F.call_function("shiftleft", _prefix(), spare).alias("bucket"))
+    return rows.withColumn("cell", cell).join(F.broadcast(directory), "cell").drop("cell")
+
+
+def build_index(placed: DataFrame) -> DataFrame:
+    """The stored index (bucket, key, chain): for each text of a chain its SHA-256, the id that stays and the number of rows."""
+    best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
+    parts = stored(
+        placed.groupBy("bucket", "key", "text_sha256", part).agg(F.min(best).alias("best"), F.count("*").alias("copies")), "dedup-parts"
+    )
+    # The owner of a range has all parts of its texts, so neither grouping moves rows again.
+    owned = parts.repartitionByRange("bucket", "key")
+    texts = owned.groupBy("bucket", "key", "text_sha256").agg(F.min("best")["doc_id"].alias("keep_id"), F.sum("copies").alias("group_size"))
+    chains = texts.groupBy("bucket", "key").agg(F.collect_list(F.struct("text_sha256", "keep_id", "group_size")).alias("chain"))
+    return stored(chains.sortWithinPartitions("bucket", "key"), "dedup-index")
 
 
 def _leading_bits(key: Column, bits: Column) -> Column:

@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from cardlake.llm import language, quality
-from cardlake.llm.exact_dedup import exact_dedup
+from cardlake.llm.exact_dedup import build_index, exact_dedup
 from cardlake.llm.mixing import mix_sources, mixed_texts
 from cardlake.llm.ngram_join import Similarity, similar_components
 from cardlake.llm.pieces import encode_and_decode
@@ -42,6 +42,12 @@ def test_exact_dedup(docs, corpus, bucket_entries):
             }
 
 
+def test_colliding_keys_form_a_chain(spark):
+    placed = spark.createDataFrame([(1, 5, "aa", 9, 0), (2, 6, "aa", 9, 0), (3, 1, "bb", 9, 0), (4, 1, "bb", 8, 0)], "doc_id long, n_chars int, text_sha256 string, key long, bucket long")
+    chains = {row["key"]: sorted(map(tuple, row["chain"])) for row in build_index(placed).collect()}
+    assert chains == {9: [("aa", 2, 2), ("bb", 3, 1)], 8: [("bb", 4, 1)]}
+
+
 def model_components(corpus, similarity):
     sets = {}
     for doc_id, text, _ in corpus:
