@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import shipped_if_small, stored, text_or_empty
+from cardlake.llm.common import join_few, stored, text_or_empty
 from cardlake.session import work_dir
 
 LEVEL = 1
@@ -64,10 +64,11 @@ def write_archives(
     NULL id one whose name has no number.
     """
     folder = work_dir(pages.sparkSession, "warc-streams")
-    # Numbers travel as text: pandas would turn a column of them with NULLs into floats.
-    records = pages.select(
+    rows = pages.select(
         pages[id_column].alias("page_id"), pages[url_column].cast("string").alias("url"), text_or_empty(pages, html_column).alias("html")
-    ).join(shipped_if_small(revisits), "page_id", "left").select(
+    )
+    # Numbers travel as text: pandas would turn a column of them with NULLs into floats.
+    records = join_few(rows, revisits, "page_id", "left").select(
         F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", F.col("refers_to").cast("string")
     )
 
