@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import language
-from cardlake.llm.common import shipped_if_small, stored
+from cardlake.llm.common import join_few, stored
 from cardlake.llm.exact_dedup import exact_dedup
 from cardlake.llm.mixing import mix_sources, mixed_texts
 from cardlake.llm.ngram_join import similar_components
@@ -23,7 +23,7 @@ from cardlake.plans.warehouse import read_table
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``; only the short list of ids is moved."""
-    return docs.join(shipped_if_small(stored(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
+    return join_few(docs, stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
