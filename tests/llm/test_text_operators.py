@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from cardlake.llm import language, quality
+from cardlake.llm import language, ngram_join, quality
 from cardlake.llm.exact_dedup import build_index, exact_dedup
 from cardlake.llm.mixing import mix_sources, mixed_texts
 from cardlake.llm.ngram_join import Similarity, similar_components
@@ -280,3 +280,20 @@ def test_null_ids(spark):
     assert sorted(r["group_size"] for r in exact_dedup(docs).collect()) == [1, 3, 3, 3]
     assert sorted(str(r["component_id"]) for r in similar_components(docs).collect()) == ["1", "1", "None", "None"]
     assert mix_sources(docs).documents.count() == balanced_shards(docs, 2).count() == 4
+
+
+def test_sets_with_few_common_signatures_are_no_candidates(spark, monkeypatch):
+    # Made-up texts: each two share two fifths of their words, far below the threshold.
+    texts = [(2 * pair + side, " ".join([f"p{pair}w{n}" for n in range(45)] + [f"own{pair}x{side}x{n}" for n in range(55)])) for pair in range(10) for side in range(2)]
+    texts += [(100, "an exact match " * 3 + texts[0][1]), (101, "an exact match " * 3 + texts[0][1] + " more")]
+    candidates, links = [], ngram_join._links
+    monkeypatch.setattr(ngram_join, "_likely", lambda batches, similarity: (batch[["a", "b"]] for batch in batches))
+    monkeypatch.setattr(ngram_join, "_links", lambda texts, groups, similarity: candidates.extend(row["first"] for row in groups.collect()) or links(texts, groups, similarity))
+    found = rows(similar_components(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {100, 101} <= set(candidates) <= {0, 100, 101}
+    assert found[101]["component_id"] == found[100]["component_id"] == found[0]["component_id"] == 0
+
+
+def test_a_mix_moves_each_text_once(docs):
+    plan = mixed_texts(docs, mix_sources(docs))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "hashpartitioning(_key" in line and "_nth" in line for line in plan.splitlines()) == 0
