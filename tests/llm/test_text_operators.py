@@ -297,3 +297,22 @@ def test_sets_with_few_common_signatures_are_no_candidates(spark, monkeypatch):
 def test_a_mix_moves_each_text_once(docs):
     plan = mixed_texts(docs, mix_sources(docs))._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange" in line and "hashpartitioning(_key" in line and "_nth" in line for line in plan.splitlines()) == 0
+
+
+def test_every_similar_document_counts_as_a_link(spark, monkeypatch):
+    monkeypatch.setattr("cardlake.llm.ngram_join.BLOCK", 5)
+    # Made-up near copies: neighbours in the row are similar, distant ones are not.
+    texts = [(i, " ".join(f"w{n}" for n in range(i, i + 40))) for i in range(20)] + [(50, " ".join(f"w{n}" for n in range(40)))]
+    sets = {i: frozenset(text.split()) for i, text in texts}
+    found = rows(similar_components(spark.createDataFrame(texts, "doc_id long, text string"), Similarity(1, 80)))
+    for i, own in sets.items():
+        assert found[i]["n_links"] == sum(100 * len(own & other) >= 80 * len(own | other) for j, other in sets.items() if j != i)
+        assert found[i]["component_id"] == 0
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    one, two = (" ".join(f"{name}{n}" for n in range(40)) for name in "ab")
+    texts = [(5, one), (5, two), (3, two + " more"), (7, one + " more"), (5, ""), (9, "alone"), (None, one)]
+    found = similar_components(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_shingles"], r["n_links"], str(r["component_id"])) for r in found) == [
+        ("3", 37, 1, "3"), ("5", 0, 0, "5"), ("5", 36, 1, "3"), ("5", 36, 1, "3"), ("7", 37, 1, "3"), ("9", 1, 0, "9"), ("None", 36, 0, "None")]
