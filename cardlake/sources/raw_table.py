@@ -37,6 +37,7 @@ KEY_SCHEMA = StructType([StructField(KEY, StringType()), StructField(LOAD_COLUMN
 KEY_FOLDERS = 8  # beyond this many, all buckets are written anew
 
 COMPACT_BYTES = 256 << 20  # folders below this size are merged, into files of about this size
+FILE_ROWS = 1_000_000  # but a file gets no more rows than this: rows that compress well are large while they are sorted
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
@@ -128,9 +129,11 @@ class RawTable:
         parts = self.folders.parts()
         small = [part for part in parts if part.kind == "rows" and part.size < target_bytes]
         if len(small) > 1:
-            files = max(1, -(-sum(part.size for part in small) // target_bytes))
+            rows = self._read(small)
+            files = max(1, -(-sum(part.size for part in small) // target_bytes), -(-rows.count() // FILE_ROWS))
             order = ["trans_date_trans_time", KEY]
-            dealt = self._read(small).repartitionByRange(files, *order).sortWithinPartitions(*order)
+            # The last column parts rows that have neither time nor key.
+            dealt = rows.repartitionByRange(files, *order, F.xxhash64("cc_num", "amt", "unix_time")).sortWithinPartitions(*order)
             merged = self.folders.write(dealt, tuple(load for part in small for load in part.loads))
             parts = [part for part in parts if part not in small] + [merged]
             self.folders.publish(parts)
@@ -152,7 +155,8 @@ class RawTable:
         rows = reduce(DataFrame.unionByName, keys).where(F.col(KEY).isNotNull()).withColumn(BUCKET, key_bucket())
         names = tuple(base) + tuple(load for part in since for load in part.loads if load not in known)
         size = sum(part.size for part in since) + sum(folder_bytes(self.spark, path) for path in base)
-        dealt = rows.repartitionByRange(max(1, size // COMPACT_BYTES), BUCKET, KEY).sortWithinPartitions(BUCKET)
+        files = max(1, size // COMPACT_BYTES, -(-rows.count() // (4 * FILE_ROWS)))
+        dealt = rows.repartitionByRange(files, BUCKET, KEY, LOAD_COLUMN).sortWithinPartitions(BUCKET)
         written = self.folders.write(dealt, names, BUCKET, "keys")
         self.folders.publish(parts + [written])
 

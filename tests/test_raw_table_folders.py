@@ -112,3 +112,14 @@ def test_quarantined_records_get_a_second_try(spark, tmp_path, monkeypatch):
     assert sorted((row.id, row.load_id, row.value, row.reasons) for row in quarantine.read().collect()) == [
         (i, "earlier", payloads[i], ["amt"]) for i in (5, 6, 7)]
     assert replay_quarantine(quarantine, table).appended.count() == 0 and table.read().count() == 4
+
+
+def test_a_merge_deals_many_small_rows_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_table, "FILE_ROWS", 100)
+    table = RawTable(spark, str(tmp_path / "raw"))
+    for load in ("one", "two"):
+        table.append(_rows(spark, [f"{load}{i}" for i in range(300)]), load, AT)
+    before = _content(table)
+    assert table.compact() == 2 and _content(table) == before
+    rows = [part for part in table.folders.parts() if part.kind == "rows"]
+    assert len(rows) == 1 and sum(name.endswith(".parquet") for name in os.listdir(table.folders.paths(rows)[0])) >= 5
