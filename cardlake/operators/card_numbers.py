@@ -20,7 +20,8 @@ def changed_numbers(texts: DataFrame) -> DataFrame:
 
     Where several known numbers give the same float, the original cannot be told and there is no row.
     """
-    numbers = texts.select(lenient_parts("cc_num").alias("parts")).select(lenient_from_parts(F.col("parts"))["value"].alias("number"))
+    # A card has many transactions, and each way to write its number is read once.
+    numbers = texts.select("cc_num").distinct().select(lenient_parts("cc_num").alias("parts")).select(lenient_from_parts(F.col("parts"))["value"].alias("number"))
     long = numbers.where((F.col("number") >= EXACT_BELOW) | (F.col("number") <= -EXACT_BELOW))
     known = long.groupBy(through_double(F.col("number")).alias("legacy_cc_num")).agg(F.min("number").alias("cc_num"), F.max("number").alias("largest"))
     return known.where("cc_num = largest AND cc_num <> legacy_cc_num").drop("largest")

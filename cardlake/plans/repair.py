@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.operators.card_numbers import changed_numbers, restored_rows, with_restored_numbers
 from cardlake.operators.decode import decode_messages
 from cardlake.plans.snapshots import JobResult
-from cardlake.session import checkpointed
+from cardlake.session import checkpointed, fits
+
+SHIPPED_NUMBERS = 1_000_000  # up to this many pairs of numbers are shipped to every task
 
 
 def restore_card_numbers(raw: DataFrame, records: DataFrame, messages: DataFrame, location: str) -> JobResult:
@@ -18,6 +21,8 @@ def restore_card_numbers(raw: DataFrame, records: DataFrame, messages: DataFrame
     """
     texts = records.select("cc_num").unionByName(decode_messages(messages, keep=()).select("cc_num"))
     changed = checkpointed(changed_numbers(texts))
+    if fits(changed, SHIPPED_NUMBERS):
+        changed = F.broadcast(changed)  # the raw table stays where it is
     with_restored_numbers(raw, changed).write.parquet(location)
     rows = restored_rows(raw, changed)
     return JobResult(rows, {"restored": rows.count()})

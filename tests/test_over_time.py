@@ -4,8 +4,11 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from cardlake.operators.card_numbers import changed_numbers, restored_rows, with_restored_numbers
 from cardlake.operators.in_force import attach_features_in_force
+from cardlake.plans.repair import restore_card_numbers
 from cardlake.plans.snapshots import run_state_history
 from cardlake.schemas import MESSAGE_SCHEMA, STATE_SNAPSHOT_SCHEMA
 from cardlake.sources.folders import ListedFolders
@@ -97,3 +100,13 @@ def test_card_numbers_changed_by_a_float_are_restored(spark):
     repaired = with_restored_numbers(raw, changed)
     assert dict(map(tuple, repaired.collect())) == {1: odd, 2: shared, 3: 4111, 4: None, 5: odd, 6: odd, 7: 2 ** 59}
     assert restored_rows(repaired, changed).count() == 0
+
+
+def test_repair_leaves_the_raw_table_in_place(spark, tmp_path):
+    long = 2 ** 60 + 1
+    raw = conform_raw(spark.createDataFrame([(2 ** 60,), (7,), (None,)], "cc_num long")).withColumn("id", F.monotonically_increasing_id())
+    records = spark.createDataFrame([(str(long),), ("7",), (str(long),)], "cc_num string")
+    result = restore_card_numbers(raw, records, spark.createDataFrame([], MESSAGE_SCHEMA), str(tmp_path / "repaired"))
+    assert [(row.legacy_cc_num, row.cc_num) for row in result.appended.collect()] == [(2 ** 60, long)]
+    plan = result.appended._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
