@@ -4,13 +4,16 @@ All rows are made up for these tests.
 """
 
 import datetime as dt
+import json
 import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.plans import ingest
 from cardlake.plans.ingest import load_messages, replay_quarantine
+from cardlake.schemas import FIELDS
 from cardlake.sources import raw_table
 from cardlake.sources.raw_table import Quarantine, RawTable, conform_raw, key_bucket
 from tests.test_edge_cases import _message_rows, _valid
@@ -123,3 +126,15 @@ def test_a_merge_deals_many_small_rows_to_several_files(spark, tmp_path, monkeyp
     assert table.compact() == 2 and _content(table) == before
     rows = [part for part in table.folders.parts() if part.kind == "rows"]
     assert len(rows) == 1 and sum(name.endswith(".parquet") for name in os.listdir(table.folders.paths(rows)[0])) >= 5
+
+
+def test_only_refused_records_become_payloads(spark, tmp_path, monkeypatch):
+    encoded, encode = [], ingest.encode_rows
+    monkeypatch.setattr(ingest, "encode_rows", lambda rows, keep: encoded.append(rows.count()) or encode(rows, keep))
+    cells = [json.loads(_valid(trans_num=f"t{i}", amt="bad" if i == 3 else "1")) for i in range(9)]
+    records = spark.createDataFrame([("f", i, *[cell.get(name) for name in FIELDS]) for i, cell in enumerate(cells)],
+                                    "file_name string, record_no long, " + ", ".join(f"`{name}` string" for name in FIELDS))
+    quarantine = Quarantine(spark, str(tmp_path / "q"))
+    result = ingest.load_mixed(records, _message_rows(spark, ["oops"]), RawTable(spark, str(tmp_path / "raw")), quarantine, "one")
+    assert encoded == [1] and result.appended.count() == 8
+    assert sorted((row.record_no is None, "bad" in row.value) for row in quarantine.read().collect()) == [(False, True), (True, False)]
